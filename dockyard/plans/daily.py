@@ -119,15 +119,17 @@ class RunResult:
 
 
 def create_raw_tables(wh: Warehouse, replace: tuple[str, ...] = ("warehouse_inventory_report",),
-                      feeds=FEEDS) -> None:
-    """Create empty typed raw tables (version 0): missing ones only, except
-    those in ``replace``, which are always recreated empty."""
+                      feeds=FEEDS, with_source_file: bool = True) -> None:
+    """Create empty typed raw tables: missing ones only, except those in
+    ``replace``, which are always recreated empty. An existing table keeps
+    its schema."""
     spark = wh.spark
     for f in feeds:
         exists = wh.latest_version(RAW, f) is not None
         if exists and f not in replace:
             continue
-        empty = spark.createDataFrame([], feed_schema(f, with_source_file=True))
+        schema = wh.read(RAW, f).schema if exists else feed_schema(f, with_source_file)
+        empty = spark.createDataFrame([], schema)
         run = (wh.latest_version(RAW, f) or 0) + (1 if exists else 0)
         wh.write(RAW, f, empty, run)
 
