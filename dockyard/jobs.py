@@ -320,3 +320,20 @@ def merge_schema_evolution(spark: SparkSession, d: str) -> DataFrame:
     an incoming batch lacking the insurance cost."""
     return _merge_example(spark, d, drop_target=("late_delivery_penalty_usd",),
                           drop_source=("insurance_cost_usd",))
+
+
+# Approximate aggregates -----------------------------------------------------------
+
+def approx_distinct_customers_by_month(spark: SparkSession, d: str) -> DataFrame:
+    from dockyard.plans import approx
+    return approx.approx_distinct_customers_by_month(_delivery(spark, d))
+
+
+def approx_resolution_percentiles(spark: SparkSession, d: str) -> DataFrame:
+    from dockyard.plans import approx
+    return approx.approx_resolution_percentiles(_tickets(spark, d))
+
+
+def approx_top_routes(spark: SparkSession, d: str) -> DataFrame:
+    from dockyard.plans import approx
+    return approx.approx_top_routes(_delivery(spark, d))

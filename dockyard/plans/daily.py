@@ -94,19 +94,37 @@ class Warehouse:
         return int(obs.get["rows"])
 
     # Run ledger -------------------------------------------------------
+    # One file per commit, holding the runs it committed:
+    # ``_runs/commit=<last run>.json``.
     def ledger_dir(self) -> str:
         return f"{self.root}/_runs"
 
+    def _ledger(self) -> dict[int, dict]:
+        entries: dict[int, dict] = {}
+        for n in fs.list_names(self.spark, self.ledger_dir()):
+            if n.startswith("commit=") and n.endswith(".json"):
+                for info in json.loads(fs.read_text(self.spark, f"{self.ledger_dir()}/{n}")):
+                    entries[int(info["run"])] = info
+        return entries
+
     def committed_runs(self) -> list[int]:
-        names = fs.list_names(self.spark, self.ledger_dir())
-        return sorted(int(n[len("run="):-len(".json")]) for n in names
-                      if n.startswith("run=") and n.endswith(".json"))
+        return sorted(self._ledger())
 
     def commit(self, run: int, info: Mapping) -> None:
-        fs.write_text(self.spark, f"{self.ledger_dir()}/{_vname(run)}.json", json.dumps(info, default=str))
+        self.commit_many([dict(info, run=run)])
+
+    def commit_many(self, infos: list[Mapping]) -> None:
+        """Record several runs atomically (one file, written then renamed)."""
+        last = max(int(i["run"]) for i in infos)
+        fs.write_text(self.spark, f"{self.ledger_dir()}/commit={last:08d}.json",
+                      json.dumps(list(infos), default=str))
 
     def run_info(self, run: int) -> dict:
-        return json.loads(fs.read_text(self.spark, f"{self.ledger_dir()}/{_vname(run)}.json"))
+        return self._ledger()[run]
+
+    def run_infos(self) -> list[dict]:
+        ledger = self._ledger()
+        return [ledger[r] for r in sorted(ledger)]
 
 
 @dataclass
@@ -277,3 +295,123 @@ def table_counts(spark: SparkSession, rows: Mapping[str, int],
         return spark.createDataFrame(data, "table_name string, rows bigint")
     data = [(t, int(rows[t]), int(dropped.get(t, 0))) for t in WAREHOUSE_TABLES if t in rows]
     return spark.createDataFrame(data, "table_name string, rows bigint, dropped_rows bigint")
+
+
+def load_raw_table(wh: Warehouse, feed: str, batch: DataFrame) -> DataFrame:
+    """Create the feed's raw table if missing and replace its rows with
+    ``batch``. A failing read or cast raises before the new version is
+    complete, so the previous rows stay current."""
+    create_raw_tables(wh, replace=(), feeds=(feed,))
+    run = (wh.latest_version(RAW, feed) or 0) + 1
+    wh.write(RAW, feed, batch, run)
+    return wh.read(RAW, feed)
+
+
+def replace_all(wh: Warehouse, batch: Mapping[str, DataFrame], lex: Lexicon,
+                parallel: bool = True) -> RunResult:
+    """Rebuild every warehouse table from one batch on an empty warehouse."""
+    if wh.committed_runs():
+        raise ValueError("replace_all needs an empty warehouse root")
+    return daily_load(wh, batch, lex, parallel)
+
+
+def catch_up_batch(wh: Warehouse, seqs: list[int], batch: Mapping[str, DataFrame], lex: Lexicon,
+                   parallel: bool = True, stop_after: str | None = None) -> dict:
+    """Apply several runs at once (``plans.catchup``); ``batch`` rows carry
+    their run number (1..n) in ``catchup.RUN``. All tables are written as
+    version ``seqs[-1]``; returns dropped rows per table and run, and the
+    row counts of the final tables."""
+    from dockyard.plans import catchup as C
+
+    spark = wh.spark
+    first, last = seqs[0], seqs[-1]
+    if len(seqs) > C.MAX_RUNS_PER_BATCH:
+        raise ValueError("too many runs in one catch-up batch")
+    create_raw_tables(wh, replace=())
+
+    def write_raw(f):
+        return wh.write(RAW, f, batch[f].select(*feed_columns(f), "source_file", C.RUN), last)
+    raw_rows = _map_parallel({f: (lambda f=f: write_raw(f)) for f in FEEDS}, parallel)
+    if stop_after == STOP_AFTER_RAW:
+        raise RunStopped("stopped after raw tables")
+    raw = {f: spark.read.parquet(wh.version_path(RAW, f, last)) for f in FEEDS}
+    report = quality.run_checks({f: df.drop(C.RUN) for f, df in raw.items()}, quality.RAW_CHECKS).collect()
+    quality.enforce(report)
+
+    by = [C.RUN]
+    delivery = raw["daily_delivery_report"]
+    inventory_stg = staging.stg_warehouse_inventory(raw["warehouse_inventory_report"], lex, by)
+    existing = {t: wh.read(MART, t, before=first) for t in WAREHOUSE_TABLES}
+    dropped: dict[str, DataFrame] = {}
+    kept: dict[str, DataFrame] = {}
+
+    def type1(table: str, staged: DataFrame):
+        def go():
+            final, k, d = C.catch_up_type1(staged, existing[table], TABLE_KEYS[table])
+            kept[table], dropped[table] = k, d
+            return wh.write(MART, table, final, last)
+        return go
+
+    def vehicle():
+        final, d = C.catch_up_scd2(staging.stg_vehicle(raw["vehicle_usage_report"], delivery, by),
+                                   existing["dim_vehicle"], "vehicle_natural_key", "vehicle_id")
+        dropped["dim_vehicle"] = d
+        return wh.write(MART, "dim_vehicle", final, last)
+
+    def calendar():
+        prior = wh.latest_version(MART, "dim_date", before=first)
+        table = (spark.read.parquet(wh.version_path(MART, "dim_date", prior)) if prior is not None
+                 else dim_date(spark))
+        return wh.write(MART, "dim_date", table, last)
+
+    phase1 = {
+        "dim_customer": type1("dim_customer", staging.stg_customers(delivery, by)),
+        "dim_product": type1("dim_product", staging.stg_product(delivery, by)),
+        "dim_route": type1("dim_route", staging.stg_route(delivery, lex, by)),
+        "dim_warehouse_inventory": type1(
+            "dim_warehouse_inventory",
+            inventory_stg.select(C.RUN, *warehouse.DIM_WAREHOUSE_INVENTORY_COLUMNS)),
+        "dim_vehicle": vehicle,
+        "fact_delivery": type1("fact_delivery", staging.stg_delivery(delivery, by)),
+        "dim_date": calendar,
+    }
+    if stop_after == STOP_AFTER_FIRST_TABLE:
+        name = next(iter(phase1))
+        phase1[name]()
+        raise RunStopped("stopped after the first warehouse table")
+    rows = _map_parallel(phase1, parallel)
+
+    dims = {t: spark.read.parquet(wh.version_path(MART, t, last)) for t in ("dim_customer", "dim_product")}
+    quality.enforce(quality.run_checks(dims, quality.DIMENSION_CHECKS).collect())
+
+    # Versions "as merged so far" for the two lookups, stored once so the
+    # lookups do not recompute the staging plans.
+    versions = {}
+    for t in ("fact_delivery", "dim_product"):
+        v = C.with_versions_before(existing[t], kept[t])
+        wh.write(STG, f"{t}_versions", v, last)
+        versions[t] = spark.read.parquet(wh.version_path(STG, f"{t}_versions", last))
+    tickets = staging.stg_customer_service(raw["customer_service_report"], by)
+    with_customer = C.asof_lookup(tickets, versions["fact_delivery"].select(C.RUN, "delivery_id", "customer_id"),
+                                  "delivery_id", "customer_id")
+    rest = [c for c in tickets.columns if c not in (C.RUN, "ticket_id")]
+    tickets_rows = with_customer.select(C.RUN, "ticket_id", "customer_id", *rest)
+    inv_rows = C.product_asof(inventory_stg, versions["dim_product"]).select(
+        C.RUN, *warehouse.FACT_WAREHOUSE_INVENTORY_COLUMNS)
+    phase2 = {
+        "fact_customer_service": type1("fact_customer_service", tickets_rows),
+        "fact_warehouse_inventory": type1("fact_warehouse_inventory", inv_rows),
+    }
+    rows.update(_map_parallel(phase2, parallel))
+    if stop_after == STOP_BEFORE_COMMIT:
+        raise RunStopped("stopped before commit")
+
+    per_run: dict[int, dict[str, int]] = {s: {} for s in seqs}
+    counts = None
+    for table, d in dropped.items():
+        part = d.select(F.lit(table).alias("table_name"), F.col(C.RUN).cast("int").alias(C.RUN),
+                        F.col("dropped").cast("bigint").alias("dropped"))
+        counts = part if counts is None else counts.unionByName(part)
+    for r in counts.collect():
+        per_run[seqs[int(r[C.RUN]) - 1]][r["table_name"]] = int(r["dropped"])
+    return {"rows": rows, "dropped": per_run, "raw_rows": raw_rows}

@@ -4,10 +4,16 @@ Every model keeps the newest report of a key (report date descending, NULL
 first) with the remaining ties broken on all feed columns, renames
 ``report_date`` to ``cdc_datetime`` and adds surrogate keys. Text is kept as
 stored: case, spaces and Unicode form are part of the identity.
+
+Every model takes ``by``: extra grouping columns (such as a run number)
+that are kept in the output, so many batches can be staged in one pass,
+each on its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,56 +30,56 @@ INVENTORY_LABEL_COLUMNS = ("sentiment_damage_items", "sentiment_discrepancy_item
 _K = "__key"
 
 
-def latest_deliveries(delivery: DataFrame) -> DataFrame:
+def latest_deliveries(delivery: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The newest report of each delivery, all feed columns unchanged."""
-    return latest_per_key(delivery, ["delivery_id"], ["report_date"])
+    return latest_per_key(delivery, [*by, "delivery_id"], ["report_date"])
 
 
-def latest_tickets(tickets: DataFrame) -> DataFrame:
+def latest_tickets(tickets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The newest report of each support ticket, all feed columns unchanged."""
-    return latest_per_key(tickets, ["ticket_id"], ["report_date"])
+    return latest_per_key(tickets, [*by, "ticket_id"], ["report_date"])
 
 
-def stg_customers(delivery: DataFrame) -> DataFrame:
+def stg_customers(delivery: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One current row per customer (name + address)."""
     keyed = delivery.withColumn(_K, surrogate_key("customer_name", "customer_address"))
-    best = latest_per_key(keyed, [_K], ["report_date", "order_number"])
+    best = latest_per_key(keyed, [*by, _K], ["report_date", "order_number"])
     return best.select(
-        F.col(_K).alias("customer_id"), "customer_name", "customer_address", "customer_city",
+        *by, F.col(_K).alias("customer_id"), "customer_name", "customer_address", "customer_city",
         "customer_country", "postal_code", F.col("report_date").alias("cdc_datetime"))
 
 
-def stg_product(delivery: DataFrame) -> DataFrame:
+def stg_product(delivery: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One current row per product (name + category)."""
     keyed = delivery.withColumn(_K, surrogate_key("product_name", "product_category"))
-    best = latest_per_key(keyed, [_K], ["report_date", "order_number"])
+    best = latest_per_key(keyed, [*by, _K], ["report_date", "order_number"])
     return best.select(
-        F.col(_K).alias("product_id"), "product_name", "product_category", "product_subcategory",
+        *by, F.col(_K).alias("product_id"), "product_name", "product_category", "product_subcategory",
         F.col("report_date").alias("cdc_datetime"))
 
 
-def stg_route(delivery: DataFrame, lex: Lexicon) -> DataFrame:
+def stg_route(delivery: DataFrame, lex: Lexicon, by: Sequence[str] = ()) -> DataFrame:
     """One current row per route with the cleaned driver note and its four
     aspect labels. Labelling runs after deduplication, once per route."""
-    best = latest_per_key(delivery, ["route_code"], ["report_date", "order_number"])
+    best = latest_per_key(delivery, [*by, "route_code"], ["report_date", "order_number"])
     cleaned = best.select(
-        "route_code", "origin_warehouse_name", "destination_city", "distance_km",
+        *by, "route_code", "origin_warehouse_name", "destination_city", "distance_km",
         "traffic_condition", "weather_condition",
         strip_quotes("driver_notes").alias("driver_notes"),
         F.col("report_date").alias("cdc_datetime"))
     labelled = with_aspect_labels(cleaned, "driver_notes", DRIVER_NOTE_ASPECTS, lex)
     return labelled.select(
-        "route_code", "origin_warehouse_name", "destination_city", "distance_km",
+        *by, "route_code", "origin_warehouse_name", "destination_city", "distance_km",
         "traffic_condition", "weather_condition", "driver_notes",
         *[f"{a}_sentiment" for a in DRIVER_NOTE_ASPECTS], "cdc_datetime")
 
 
-def stg_delivery(delivery: DataFrame) -> DataFrame:
+def stg_delivery(delivery: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The newest report of each delivery with its customer key and integer
     date keys."""
-    best = latest_deliveries(delivery)
+    best = latest_deliveries(delivery, by)
     return best.select(
-        "delivery_id",
+        *by, "delivery_id",
         surrogate_key("customer_name", "customer_address").alias("customer_id"),
         "route_code",
         date_key("shipment_date").alias("shipment_date_id"),
@@ -85,13 +91,13 @@ def stg_delivery(delivery: DataFrame) -> DataFrame:
         F.col("report_date").alias("cdc_datetime"))
 
 
-def stg_customer_service(tickets: DataFrame) -> DataFrame:
+def stg_customer_service(tickets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The newest report of each ticket with open and close date keys and
     the close time (midnight of the report date plus the rounded hours)."""
-    best = latest_tickets(tickets)
+    best = latest_tickets(tickets, by)
     close = add_hours("report_date", "resolution_time_hours")
     return best.select(
-        "ticket_id", "delivery_id",
+        *by, "ticket_id", "delivery_id",
         date_key("report_date").alias("ticket_open_date_id"),
         date_key(close).alias("ticket_closed_date_id"),
         close.alias("ticket_closed_datetime"),
@@ -100,7 +106,7 @@ def stg_customer_service(tickets: DataFrame) -> DataFrame:
         "status", F.col("report_date").alias("cdc_datetime"))
 
 
-def stg_vehicle(vehicles: DataFrame, delivery: DataFrame) -> DataFrame:
+def stg_vehicle(vehicles: DataFrame, delivery: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per plate and day, with the driver and carrier of the plate's
     newest delivery in the same batch.
 
@@ -110,29 +116,30 @@ def stg_vehicle(vehicles: DataFrame, delivery: DataFrame) -> DataFrame:
     """
     plate_driver = latest_per_key(
         delivery.where(F.col("vehicle_license_plate").isNotNull()),
-        ["vehicle_license_plate"], ["report_date", "order_number"],
-    ).select(F.col("vehicle_license_plate").alias("license_plate"),
+        [*by, "vehicle_license_plate"], ["report_date", "order_number"],
+    ).select(*by, F.col("vehicle_license_plate").alias("license_plate"),
              "driver_name", "driver_license", "carrier_name")
-    matched = vehicles.join(plate_driver.select("license_plate"), "license_plate", "left_semi")
+    on = [*by, "license_plate"]
+    matched = vehicles.join(plate_driver.select(*on), on, "left_semi")
     keyed = matched.select(*vehicles.columns).withColumn(
         _K, surrogate_key("license_plate", "report_date"))
-    one = first_by_all_columns(keyed.select(*vehicles.columns, _K), [_K])
-    return one.join(plate_driver, "license_plate", "inner").select(
-        F.col(_K).alias("vehicle_id"),
+    one = first_by_all_columns(keyed.select(*vehicles.columns, _K), [*by, _K])
+    return one.join(plate_driver, on, "inner").select(
+        *by, F.col(_K).alias("vehicle_id"),
         surrogate_key("license_plate").alias("vehicle_natural_key"),
         "driver_name", "driver_license", "carrier_name", "license_plate", "vehicle_type",
         "maintenance_cost_usd", "fuel_type", F.col("report_date").alias("cdc_datetime"))
 
 
-def stg_warehouse_inventory(inventory: DataFrame, lex: Lexicon) -> DataFrame:
+def stg_warehouse_inventory(inventory: DataFrame, lex: Lexicon, by: Sequence[str] = ()) -> DataFrame:
     """The newest count of each warehouse-product pair with manager, note and
     four inventory aspect labels (of the note with quotes removed; the stored
     note keeps them)."""
     keyed = inventory.withColumn(_K, surrogate_key("warehouse_name", "product_name"))
-    best = latest_per_key(keyed, [_K], ["report_date"])
+    best = latest_per_key(keyed, [*by, _K], ["report_date"])
     labelled = with_aspect_labels(best, strip_quotes("inventory_notes"), INVENTORY_NOTE_ASPECTS, lex,
                                   INVENTORY_LABEL_COLUMNS)
     return labelled.select(
-        F.col(_K).alias("warehouse_inventory_id"), "product_name", "stock_level",
+        *by, F.col(_K).alias("warehouse_inventory_id"), "product_name", "stock_level",
         "inbound_shipments", "outbound_shipments", "warehouse_name", "inventory_manager",
         "inventory_notes", *INVENTORY_LABEL_COLUMNS, F.col("report_date").alias("cdc_datetime"))

@@ -71,3 +71,27 @@ def is_local(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: dict[tuple[str, str], str] = {}
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable in tasks (as ``--py-files`` does).
+
+    Needed only where Python runs inside tasks (pandas functions). The
+    package is zipped once per session into the state folder.
+    """
+    import shutil
+
+    package_dir = package_dir or os.path.dirname(os.path.abspath(__file__))
+    key = (spark.sparkContext.applicationId, package_dir)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(package_dir)
+    name = os.path.basename(package_dir)
+    out_dir = local_path(new_work_dir(spark, "pyfiles"))
+    os.makedirs(out_dir, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(out_dir, name), "zip", root_dir=root, base_dir=name)
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED[key] = archive

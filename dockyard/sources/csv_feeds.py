@@ -85,3 +85,12 @@ def load_feed(spark: SparkSession, paths: Sequence[str] | str, feed: str,
 
 def feed_text_schema(feed: str) -> T.StructType:
     return text_schema(feed)
+
+
+def pattern_scan(spark: SparkSession, folder: str, prefix: str, columns: Sequence[str],
+                 suffix: str = ".csv") -> DataFrame:
+    """Query the top-level files of a folder whose names match
+    ``<prefix>*<suffix>`` in place, fields as text, with each row's file name
+    and file time. Nothing is loaded into a table."""
+    pattern = f"{folder.rstrip('/')}/{prefix}*{suffix}"
+    return csv_scan(spark, [pattern], columns)
