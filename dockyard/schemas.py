@@ -57,16 +57,32 @@ FEED_DDL = {
 FEEDS = tuple(FEED_DDL)
 
 
+# Spark types of the type names used in the feed definitions.
+_TYPES = {
+    "date": T.DateType(),
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "decimal(10,2)": T.DecimalType(10, 2),
+    "decimal(12,2)": T.DecimalType(12, 2),
+}
+
+
+def feed_fields(feed: str) -> list[tuple[str, str]]:
+    """(column, type name) pairs of a feed, in file order."""
+    return [tuple(part.strip().split(" ", 1)) for part in FEED_DDL[feed].split(", ")]
+
+
 def feed_schema(feed: str, with_source_file: bool = False) -> T.StructType:
     """The typed schema of a raw feed, optionally with ``source_file`` last."""
-    ddl = FEED_DDL[feed]
+    fields = [T.StructField(n, _TYPES[t]) for n, t in feed_fields(feed)]
     if with_source_file:
-        ddl += ", source_file string"
-    return T._parse_datatype_string(ddl)
+        fields.append(T.StructField("source_file", T.StringType()))
+    return T.StructType(fields)
 
 
 def feed_columns(feed: str) -> list[str]:
-    return [f.name for f in feed_schema(feed).fields]
+    return [n for n, _ in feed_fields(feed)]
 
 
 def text_schema(feed: str) -> T.StructType:
