@@ -87,17 +87,23 @@ def driver_performance(delivery: DataFrame) -> DataFrame:
 
 def delivery_kpis_by_country_month(fact_delivery: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Delivery count, late count and cost per customer country and shipment
-    month, from the merged fact and customer dimension."""
+    month, from the merged fact and customer dimension.
+
+    Facts are first reduced to one row per (customer, month) — partially on
+    the map side — so the join with the dimension sees a bounded number of
+    rows per customer however many deliveries one customer has.
+    """
     late = F.coalesce(F.col("actual_delivery_date_id") > F.col("expected_delivery_date_id"), F.lit(False))
     sid = F.col("shipment_date_id")
     month = F.make_date((sid / 10000).cast("int"), ((sid / 100).cast("int") % 100), F.lit(1))
-    facts = fact_delivery.select("customer_id", month.alias("shipment_month"),
-                                 late.alias("late"), "delivery_cost_usd")
+    per_customer = fact_delivery.groupBy("customer_id", month.alias("shipment_month")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(late).alias("late"),
+        F.sum("delivery_cost_usd").alias("cost"))
     customers = dim_customer.select("customer_id", "customer_country")
-    joined = facts.join(customers, "customer_id", "left")
+    joined = per_customer.join(customers, "customer_id", "left")
     return joined.groupBy("customer_country", "shipment_month").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.count_if("late").alias("late_deliveries"),
-        F.sum("delivery_cost_usd").alias("delivery_cost_usd"))
+        F.sum("n").cast("bigint").alias("deliveries"), F.sum("late").cast("bigint").alias("late_deliveries"),
+        F.sum("cost").alias("delivery_cost_usd"))
 
 
 # Tickets ----------------------------------------------------------------------
