@@ -320,3 +320,100 @@ select d."day", count(s.ticket_id) filter (where coalesce(lower(trim(s.status))
 from days d left join (select * from state where rn = 1) s on s."day" = d."day"
 group by d."day"
 """
+
+STG_CUSTOMER_SERVICE_SQL = f"""
+select ticket_id, delivery_id, strftime(report_date, '%Y%m%d')::int ticket_open_date_id,
+  strftime(report_date::timestamp + to_hours(round(coalesce(resolution_time_hours, 0))::bigint), '%Y%m%d')::int
+    ticket_closed_date_id,
+  report_date::timestamp + to_hours(round(coalesce(resolution_time_hours, 0))::bigint) ticket_closed_datetime,
+  resolution_time_hours, agent_name, replace(agent_notes, '"', '') agent_notes, status, report_date cdc_datetime
+from ({LATEST_TICKETS_SQL}) t
+"""
+
+STG_VEHICLE_SQL = f"""
+with d as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by vehicle_license_plate order by report_date desc nulls first,
+           order_number desc nulls first, {_order_all(DAILY_DELIVERY)}) rn
+    from daily_delivery_report where vehicle_license_plate is not null) where rn = 1),
+v as (select *, {_key('license_plate', 'report_date')} vid from vehicle_usage_report
+      where license_plate in (select vehicle_license_plate from d)),
+v1 as (select * exclude (rn) from (
+         select *, row_number() over (partition by vid order by {_order_all(VEHICLE_USAGE)}) rn from v)
+       where rn = 1)
+select v1.vid vehicle_id, {_key('v1.license_plate')} vehicle_natural_key, d.driver_name, d.driver_license,
+       d.carrier_name, v1.license_plate, v1.vehicle_type, v1.maintenance_cost_usd, v1.fuel_type,
+       v1.report_date cdc_datetime
+from v1 join d on v1.license_plate = d.vehicle_license_plate
+"""
+
+LATEST_PER_ALTERNATE_KEY_SQL = f"""
+select product_name, product_id, product_category, cdc_datetime from (
+  select *, row_number() over (partition by product_name
+         order by cdc_datetime desc nulls first, product_id desc nulls last) rn
+  from ({STG_PRODUCT_SQL})) where rn = 1
+"""
+
+VEHICLE_ASOF_DELIVERY_SQL = f"""
+with d as ({LATEST_DELIVERIES_SQL}), v as ({SCD2_APPLY_SQL})
+select d.delivery_id, min(v.vehicle_id) vehicle_id, arg_min(v.fuel_type, v.vehicle_id) fuel_type
+from d left join v on v.license_plate = d.vehicle_license_plate
+  and v.valid_from <= d.report_date and d.report_date < v.valid_to
+group by d.delivery_id
+"""
+
+HIGH_WATER_MARK_DROPS_SQL = """
+with firsts as (
+  select * from (select *, row_number() over (partition by relative_path order by change_id) rn
+                 from landed_files where action = 'INSERT') where rn = 1),
+files as (
+  select relative_path, cast(landed_at - interval 3 hour as date) + 1 run_date,
+         case when starts_with(relative_path, 'daily_delivery_report') then 'daily_delivery_report'
+              when starts_with(relative_path, 'customer_service_report') then 'customer_service_report'
+              when starts_with(relative_path, 'vehicle_usage_report') then 'vehicle_usage_report'
+              when starts_with(relative_path, 'warehouse_inventory_report') then 'warehouse_inventory_report'
+         end feed
+  from firsts),
+feed_rows as (
+  select 'daily_delivery_report' feed, source_file, report_date from daily_delivery_report union all
+  select 'customer_service_report', source_file, report_date from customer_service_report union all
+  select 'vehicle_usage_report', source_file, report_date from vehicle_usage_report union all
+  select 'warehouse_inventory_report', source_file, report_date from warehouse_inventory_report),
+located as (select f.run_date, f.feed, r.report_date
+            from files f join feed_rows r on r.feed = f.feed and r.source_file = f.relative_path),
+runs as (select distinct run_date, feed from files where feed is not null),
+marks as (
+  select r.run_date, r.feed,
+         coalesce((select max(l.report_date) from located l where l.feed = r.feed and l.run_date < r.run_date),
+                  date '1900-01-01') mark
+  from runs r)
+select m.run_date, m.feed, m.mark,
+       (select count(*) from located l where l.feed = m.feed and l.run_date = m.run_date) "rows",
+       (select count(*) from located l where l.feed = m.feed and l.run_date = m.run_date
+          and (l.report_date is null or l.report_date <= m.mark)) late_rows
+from marks m
+"""
+
+MERGE_UPSERT_SQL = f"""
+with s as ({STG_DELIVERY_SQL}),
+target as (select * from s where cdc_datetime < date '2025-04-01'),
+source as (select * from s where cdc_datetime is null or cdc_datetime >= date '2025-04-01')
+select * from target where delivery_id not in (select delivery_id from source where delivery_id is not null)
+union all select * from source
+"""
+
+MERGE_SCHEMA_EVOLUTION_SQL = f"""
+with s as ({STG_DELIVERY_SQL}),
+target as (select * exclude (late_delivery_penalty_usd) from s where cdc_datetime < date '2025-04-01'),
+source as (select * exclude (insurance_cost_usd) from s
+           where cdc_datetime is null or cdc_datetime >= date '2025-04-01')
+select t.*, null::double late_delivery_penalty_usd from target t
+  where delivery_id not in (select delivery_id from source where delivery_id is not null)
+union all
+select src.delivery_id, src.customer_id, src.route_code, src.shipment_date_id, src.expected_delivery_date_id,
+       src.actual_delivery_date_id, src.quantity, src.weight_kg, src.volume_cubic_meters,
+       src.delivery_time_hours, src.distance_km, src.fuel_used_liters, src.delivery_cost_usd,
+       t.insurance_cost_usd, src.origin_warehouse_name, src.status, src.order_number, src.cdc_datetime,
+       src.late_delivery_penalty_usd
+from source src left join target t on t.delivery_id = src.delivery_id
+"""

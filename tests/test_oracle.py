@@ -42,6 +42,13 @@ CASES = {
     "quality_exceptions": (jobs.quality_exceptions, S.QUALITY_EXCEPTIONS_SQL),
     "scd2_apply": (jobs.scd2_apply, S.SCD2_APPLY_SQL),
     "ticket_backlog_daily": (jobs.ticket_backlog_daily, S.TICKET_BACKLOG_DAILY_SQL),
+    "stg_customer_service": (jobs.stg_customer_service, S.STG_CUSTOMER_SERVICE_SQL),
+    "stg_vehicle": (jobs.stg_vehicle, S.STG_VEHICLE_SQL),
+    "latest_per_alternate_key": (jobs.latest_per_alternate_key, S.LATEST_PER_ALTERNATE_KEY_SQL),
+    "vehicle_asof_delivery": (jobs.vehicle_asof_delivery, S.VEHICLE_ASOF_DELIVERY_SQL),
+    "high_water_mark_drops": (jobs.high_water_mark_drops, S.HIGH_WATER_MARK_DROPS_SQL),
+    "merge_upsert": (jobs.merge_upsert, S.MERGE_UPSERT_SQL),
+    "merge_schema_evolution": (jobs.merge_schema_evolution, S.MERGE_SCHEMA_EVOLUTION_SQL),
 }
 
 
