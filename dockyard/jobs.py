@@ -17,15 +17,18 @@ from dockyard.functions.calendar import dim_date as calendar_table
 from dockyard.operators import quality
 from dockyard.operators.incremental import merge_upsert as merge_rows
 from dockyard.operators.sentiment import load_lexicon
-from dockyard.plans import audits, reports, staging
+from dockyard.functions import strip_quotes
+from dockyard.operators import learned_sentiment as learned
+from dockyard.operators.sentiment import DRIVER_NOTE_ASPECTS, INVENTORY_NOTE_ASPECTS
+from dockyard.plans import approx, audits, reports, staging
 from dockyard.plans.daily import (
-    MART, RAW, Warehouse, create_raw_tables as create_raw, current_tables, daily_load as load_batch,
+    MART, RAW, STG, Warehouse, create_raw_tables as create_raw, current_tables, daily_load as load_batch,
     table_counts,
 )
 from dockyard.schemas import (
     CUSTOMER_SERVICE, DAILY_DELIVERY, FEEDS, VEHICLE_USAGE, WAREHOUSE_INVENTORY, feed_columns,
 )
-from dockyard.session import new_work_dir
+from dockyard.session import new_work_dir, state_root
 from dockyard.sources import landing
 from dockyard.sources.tables import read_feeds, read_table
 
@@ -298,11 +301,14 @@ def create_raw_tables(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _merge_example(spark: SparkSession, d: str, drop_target=(), drop_source=()) -> DataFrame:
-    rows = staging.stg_delivery(_delivery(spark, d))
+    wh = Warehouse(spark, new_work_dir(spark, "merge"))
+    # Staged once and stored, so the split, the key check and the merge
+    # read the stored rows instead of recomputing the deduplication.
+    wh.write(STG, "stg_delivery", staging.stg_delivery(_delivery(spark, d)), 1)
+    rows = wh.read(STG, "stg_delivery")
     before = F.coalesce(F.col("cdc_datetime") < F.lit(MERGE_SPLIT), F.lit(False))
     target = rows.where(before).drop(*drop_target)
     source = rows.where(~before).drop(*drop_source)
-    wh = Warehouse(spark, new_work_dir(spark, "merge"))
     wh.write(MART, "fact_delivery", target, 1)
     stored = wh.read(MART, "fact_delivery")
     wh.write(MART, "fact_delivery", merge_rows(stored, source, "delivery_id"), 2)
@@ -325,25 +331,20 @@ def merge_schema_evolution(spark: SparkSession, d: str) -> DataFrame:
 # Approximate aggregates -----------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, d: str) -> DataFrame:
-    from dockyard.plans import approx
     return approx.approx_distinct_customers_by_month(_delivery(spark, d))
 
 
 def approx_resolution_percentiles(spark: SparkSession, d: str) -> DataFrame:
-    from dockyard.plans import approx
     return approx.approx_resolution_percentiles(_tickets(spark, d))
 
 
 def approx_top_routes(spark: SparkSession, d: str) -> DataFrame:
-    from dockyard.plans import approx
     return approx.approx_top_routes(_delivery(spark, d))
 
 
 # Trained aspect sentiment ---------------------------------------------------------
 
 def _sentiment_model(spark: SparkSession, d: str):
-    from dockyard.operators import learned_sentiment as learned
-    from dockyard.session import state_root
     lex = _lexicon(spark, d)
     train_rows, held = learned.split_labels(read_table(spark, d, "note_labels"))
     model = learned.train_or_load(spark, train_rows, lex, f"{state_root(spark)}/models")
@@ -353,9 +354,6 @@ def _sentiment_model(spark: SparkSession, d: str):
 def learned_aspect_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """Every distinct cleaned driver and inventory note labelled by the
     trained classifier for its kind's four aspects."""
-    from dockyard.operators import learned_sentiment as learned
-    from dockyard.operators.sentiment import DRIVER_NOTE_ASPECTS, INVENTORY_NOTE_ASPECTS
-    from dockyard.functions import strip_quotes
     model, lex, _ = _sentiment_model(spark, d)
     parts = []
     for kind, table, column, aspects in (
@@ -370,6 +368,5 @@ def learned_aspect_sentiment(spark: SparkSession, d: str) -> DataFrame:
 
 def sentiment_model_eval(spark: SparkSession, d: str) -> DataFrame:
     """Held-out accuracy of the trained classifier and of the word-list rule, per aspect."""
-    from dockyard.operators import learned_sentiment as learned
     model, lex, held = _sentiment_model(spark, d)
     return learned.evaluate(model, held, lex)

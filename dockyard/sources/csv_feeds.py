@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockyard.functions import parse_date, parse_decimal, parse_float, parse_int
-from dockyard.schemas import feed_columns, feed_schema, text_schema
+from dockyard.schemas import feed_columns, feed_schema
 
 CSV_OPTIONS = {
     "header": "true",
@@ -83,9 +83,6 @@ def load_feed(spark: SparkSession, paths: Sequence[str] | str, feed: str,
     return typed.select(*feed_columns(feed), F.col("file_name").alias("source_file"))
 
 
-def feed_text_schema(feed: str) -> T.StructType:
-    return text_schema(feed)
-
 
 def pattern_scan(spark: SparkSession, folder: str, prefix: str, columns: Sequence[str],
                  suffix: str = ".csv") -> DataFrame:

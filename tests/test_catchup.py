@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dockyard.operators.sentiment import load_lexicon
 from dockyard.plans import catchup as C
 from dockyard.plans.daily import MART, Warehouse, catch_up_batch, run_batch
-from dockyard.schemas import FEEDS, WAREHOUSE_TABLES
+from dockyard.schemas import WAREHOUSE_TABLES
 from dockyard.sources.tables import read_feeds, read_table
 
 
