@@ -123,6 +123,21 @@ class Warehouse:
     def run_info(self, run: int) -> dict:
         return self._ledger()[run]
 
+    # Files loaded by each commit: a parquet table with one folder per commit.
+    def files_dir(self, commit: int) -> str:
+        return f"{self.root}/_files/commit={commit:08d}"
+
+    def loaded_files(self) -> DataFrame | None:
+        """Files recorded by committed runs (relative_path, feed, run,
+        run_date, rows); a folder left by an uncommitted attempt is ignored."""
+        commits = {int(n[len("commit="):-len(".json")]) for n in fs.list_names(self.spark, self.ledger_dir())
+                   if n.startswith("commit=") and n.endswith(".json")}
+        paths = [self.files_dir(c) for c in sorted(commits)
+                 if fs.exists(self.spark, f"{self.files_dir(c)}/_SUCCESS")]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
     def run_infos(self) -> list[dict]:
         ledger = self._ledger()
         return [ledger[r] for r in sorted(ledger)]
