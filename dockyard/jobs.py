@@ -264,12 +264,14 @@ def _first_load_table(spark: SparkSession, d: str, table: str) -> DataFrame:
 
 
 def delivery_kpis_by_country_month(spark: SparkSession, d: str) -> DataFrame:
-    """The flagship report, read from the merged fact and customer tables."""
+    """The flagship report, read from the merged fact and customer tables as
+    the first load leaves them. Both are written before the dimension
+    checks, so they are readable even when those checks stop the load."""
     wh, outcome = first_load(spark, d)
-    if isinstance(outcome, Exception):
-        raise outcome
-    tables = current_tables(wh)
-    return reports.delivery_kpis_by_country_month(tables["fact_delivery"], tables["dim_customer"])
+    fact, customers = wh.read(MART, "fact_delivery"), wh.read(MART, "dim_customer")
+    if fact is None or customers is None:
+        raise outcome if isinstance(outcome, Exception) else RuntimeError("warehouse tables missing")
+    return reports.delivery_kpis_by_country_month(fact, customers)
 
 
 def raw_check_suite(spark: SparkSession, d: str) -> DataFrame:

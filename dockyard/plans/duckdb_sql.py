@@ -417,3 +417,14 @@ select src.delivery_id, src.customer_id, src.route_code, src.shipment_date_id, s
        src.late_delivery_penalty_usd
 from source src left join target t on t.delivery_id = src.delivery_id
 """
+
+DELIVERY_KPIS_BY_COUNTRY_MONTH_SQL = f"""
+with f as ({STG_DELIVERY_SQL}), c as ({STG_CUSTOMERS_SQL})
+select c.customer_country,
+       make_date(f.shipment_date_id // 10000, (f.shipment_date_id // 100) % 100, 1) shipment_month,
+       count(*) deliveries,
+       count(*) filter (where f.actual_delivery_date_id > f.expected_delivery_date_id) late_deliveries,
+       sum(f.delivery_cost_usd) delivery_cost_usd
+from f left join c on f.customer_id = c.customer_id
+group by all
+"""

@@ -15,6 +15,8 @@ TABLES = ("daily_delivery_report", "customer_service_report", "vehicle_usage_rep
           "warehouse_inventory_report", "landed_files")
 
 CASES = {
+    "delivery_kpis_by_country_month": (jobs.delivery_kpis_by_country_month,
+                                       S.DELIVERY_KPIS_BY_COUNTRY_MONTH_SQL),
     "late_rate_by_carrier_month": (jobs.late_rate_by_carrier_month, S.LATE_RATE_BY_CARRIER_MONTH_SQL),
     "cost_per_km_by_vehicle_type": (jobs.cost_per_km_by_vehicle_type, S.COST_PER_KM_BY_VEHICLE_TYPE_SQL),
     "customer_activity": (jobs.customer_activity, S.CUSTOMER_ACTIVITY_SQL),
