@@ -51,19 +51,22 @@ def run_marks(staged: DataFrame, existing: DataFrame | None,
 
 
 def kept_rows(staged: DataFrame, existing: DataFrame | None,
-              date_col: str = "cdc_datetime") -> tuple[DataFrame, DataFrame]:
-    """(rows each run applies, dropped rows per run).
+              date_col: str = "cdc_datetime") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows each run applies, dropped rows per run, the flagged rows both
+    are read from).
 
     With no existing table the first run stores all its rows; every later
-    run keeps rows strictly newer than its mark.
+    run keeps rows strictly newer than its mark. The flagged rows are
+    persisted (memory, then disk) because the table write, the dropped
+    counts and the lookups all read them; the caller unpersists them.
     """
     marks = run_marks(staged, existing, date_col)
-    s = staged.join(F.broadcast(marks), RUN)
     first = F.lit(False) if existing is not None else (F.col(RUN) == F.lit(1))
     keep = first | F.coalesce(F.col(date_col) > F.col("__mark"), F.lit(False))
-    kept = s.where(keep).drop("__mark")
-    dropped = s.where(~keep).groupBy(RUN).agg(F.count(F.lit(1)).alias("dropped"))
-    return kept, dropped
+    flagged = staged.join(F.broadcast(marks), RUN).withColumn("__keep", keep).drop("__mark").persist()
+    kept = flagged.where("__keep").drop("__keep")
+    dropped = flagged.where(~F.col("__keep")).groupBy(RUN).agg(F.count(F.lit(1)).alias("dropped"))
+    return kept, dropped, flagged
 
 
 def final_state(kept: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
@@ -80,10 +83,11 @@ def final_state(kept: DataFrame, existing: DataFrame | None, key: str) -> DataFr
 
 
 def catch_up_type1(staged: DataFrame, existing: DataFrame | None, key: str,
-                   date_col: str = "cdc_datetime") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(final table, kept rows with their run, dropped rows per run)."""
-    kept, dropped = kept_rows(staged, existing, date_col)
-    return final_state(kept, existing, key), kept, dropped
+                   date_col: str = "cdc_datetime") -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """(final table, kept rows with their run, dropped rows per run, the
+    persisted rows they derive from)."""
+    kept, dropped, flagged = kept_rows(staged, existing, date_col)
+    return final_state(kept, existing, key), kept, dropped, flagged
 
 
 def with_versions_before(existing: DataFrame | None, kept: DataFrame) -> DataFrame:
@@ -134,17 +138,16 @@ def _scd2_fold(tracked: Sequence[str], version_key: str, date_col: str, columns:
     """Per natural key: apply its runs in order, starting from its open
     version (run 0 rows), as a sequence of daily SCD2 steps."""
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.astype(object).where(pdf.notna(), None)
-        existing = pdf[pdf[RUN] == 0]
-        open_row = None
-        if len(existing):
-            opens = existing[existing["valid_to"] == MAX_DATE]
-            if len(opens):
-                open_row = opens.iloc[0].to_dict()
+        records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+        open_row = next((r for r in records if r[RUN] == 0 and r["valid_to"] == MAX_DATE), None)
+        by_run: dict[int, list[dict]] = {}
+        for r in records:
+            if r[RUN] != 0:
+                by_run.setdefault(int(r[RUN]), []).append(r)
         emitted: dict = {}
         dropped: dict[int, int] = {}
-        for run in sorted(r for r in pdf[RUN].unique() if r != 0):
-            rows = [r.to_dict() for _, r in pdf[pdf[RUN] == run].iterrows()]
+        for run in sorted(by_run):
+            rows = by_run[run]
             if open_row is not None:
                 fresh = [r for r in rows if r[date_col] is not None and r[date_col] > open_row[date_col]]
             else:
@@ -175,8 +178,9 @@ def _scd2_fold(tracked: Sequence[str], version_key: str, date_col: str, columns:
 
 
 def catch_up_scd2(staged: DataFrame, existing: DataFrame | None, natural_key: str,
-                  version_key: str, date_col: str = "cdc_datetime") -> tuple[DataFrame, DataFrame]:
-    """(final type-2 table, dropped rows per run)."""
+                  version_key: str, date_col: str = "cdc_datetime") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(final type-2 table, dropped rows per run, the persisted fold output
+    both read; the caller unpersists it)."""
     columns = [c for c in staged.columns if c != RUN] + ["valid_from", "valid_to"]
     tracked = [c for c in columns if c not in (version_key, date_col, "valid_from", "valid_to")]
     rows = staged.withColumn("valid_from", F.lit(None).cast("date")).withColumn(
@@ -191,11 +195,11 @@ def catch_up_scd2(staged: DataFrame, existing: DataFrame | None, natural_key: st
         + [T.StructField("__kind", T.StringType()), T.StructField("__dropped", T.LongType()),
            T.StructField(RUN, T.IntegerType())])
     folded = rows.groupBy(natural_key).applyInPandas(
-        _scd2_fold(tracked, version_key, date_col, columns), out_schema)
+        _scd2_fold(tracked, version_key, date_col, columns), out_schema).persist()
     emitted = folded.where(F.col("__kind") == "row").select(*columns)
     dropped = (folded.where(F.col("__kind") == "dropped").groupBy(RUN)
                .agg(F.sum("__dropped").alias("dropped")))
     if existing is None:
-        return emitted, dropped
+        return emitted, dropped, folded
     untouched = existing.join(emitted.select(version_key), version_key, "left_anti")
-    return untouched.unionByName(emitted).select(*existing.columns), dropped
+    return untouched.unionByName(emitted).select(*existing.columns), dropped, folded

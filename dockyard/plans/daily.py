@@ -356,21 +356,27 @@ def catch_up_batch(wh: Warehouse, seqs: list[int], batch: Mapping[str, DataFrame
     delivery = raw["daily_delivery_report"]
     inventory_stg = staging.stg_warehouse_inventory(raw["warehouse_inventory_report"], lex, by)
     existing = {t: wh.read(MART, t, before=first) for t in WAREHOUSE_TABLES}
-    dropped: dict[str, DataFrame] = {}
+    dropped: dict[str, list] = {}
     kept: dict[str, DataFrame] = {}
+    persisted: list[DataFrame] = []
 
     def type1(table: str, staged: DataFrame):
         def go():
-            final, k, d = C.catch_up_type1(staged, existing[table], TABLE_KEYS[table])
-            kept[table], dropped[table] = k, d
-            return wh.write(MART, table, final, last)
+            final, k, d, flagged = C.catch_up_type1(staged, existing[table], TABLE_KEYS[table])
+            persisted.append(flagged)
+            kept[table] = k
+            n = wh.write(MART, table, final, last)
+            dropped[table] = d.collect()
+            return n
         return go
 
     def vehicle():
-        final, d = C.catch_up_scd2(staging.stg_vehicle(raw["vehicle_usage_report"], delivery, by),
-                                   existing["dim_vehicle"], "vehicle_natural_key", "vehicle_id")
-        dropped["dim_vehicle"] = d
-        return wh.write(MART, "dim_vehicle", final, last)
+        final, d, folded = C.catch_up_scd2(staging.stg_vehicle(raw["vehicle_usage_report"], delivery, by),
+                                           existing["dim_vehicle"], "vehicle_natural_key", "vehicle_id")
+        persisted.append(folded)
+        n = wh.write(MART, "dim_vehicle", final, last)
+        dropped["dim_vehicle"] = d.collect()
+        return n
 
     def calendar():
         prior = wh.latest_version(MART, "dim_date", before=first)
@@ -417,15 +423,13 @@ def catch_up_batch(wh: Warehouse, seqs: list[int], batch: Mapping[str, DataFrame
         "fact_warehouse_inventory": type1("fact_warehouse_inventory", inv_rows),
     }
     rows.update(_map_parallel(phase2, parallel))
+    for df in persisted:
+        df.unpersist()
     if stop_after == STOP_BEFORE_COMMIT:
         raise RunStopped("stopped before commit")
 
     per_run: dict[int, dict[str, int]] = {s: {} for s in seqs}
-    counts = None
-    for table, d in dropped.items():
-        part = d.select(F.lit(table).alias("table_name"), F.col(C.RUN).cast("int").alias(C.RUN),
-                        F.col("dropped").cast("bigint").alias("dropped"))
-        counts = part if counts is None else counts.unionByName(part)
-    for r in counts.collect():
-        per_run[seqs[int(r[C.RUN]) - 1]][r["table_name"]] = int(r["dropped"])
+    for table, counts in dropped.items():
+        for r in counts:
+            per_run[seqs[int(r[C.RUN]) - 1]][table] = int(r["dropped"])
     return {"rows": rows, "dropped": per_run, "raw_rows": raw_rows}
