@@ -188,16 +188,24 @@ def _increment_stats(staged: DataFrame, target: DataFrame | None, key: str) -> t
 
 
 def _update_type1(wh: Warehouse, run: int, table: str, staged: DataFrame) -> tuple[int, int]:
-    """Store the first run's rows or merge later ones; returns (rows, dropped)."""
+    """Store the first run's rows or merge later ones; returns (rows, dropped).
+
+    The staged batch is persisted while its statistics and the merge read
+    it, so the deduplication runs once.
+    """
     key = TABLE_KEYS[table]
     target = wh.read(MART, table, before=run)
     if target is None:
         return wh.write(MART, table, staged, run), 0
-    dropped, maxk = _increment_stats(staged, target, key)
-    if maxk > 1:
-        raise DuplicateKeyError(f"{table}: duplicate merge key in incoming rows")
-    kept = staged.where(newer_than_mark(staged, target))
-    return wh.write(MART, table, merge_upsert(target, kept, key, check_unique=False), run), dropped
+    staged = staged.persist()
+    try:
+        dropped, maxk = _increment_stats(staged, target, key)
+        if maxk > 1:
+            raise DuplicateKeyError(f"{table}: duplicate merge key in incoming rows")
+        kept = staged.where(newer_than_mark(staged, target))
+        return wh.write(MART, table, merge_upsert(target, kept, key, check_unique=False), run), dropped
+    finally:
+        staged.unpersist()
 
 
 def _update_vehicle(wh: Warehouse, run: int, staged: DataFrame) -> tuple[int, int]:
@@ -433,3 +441,18 @@ def catch_up_batch(wh: Warehouse, seqs: list[int], batch: Mapping[str, DataFrame
         for r in counts:
             per_run[seqs[int(r[C.RUN]) - 1]][table] = int(r["dropped"])
     return {"rows": rows, "dropped": per_run, "raw_rows": raw_rows}
+
+
+def publish_views(wh: Warehouse, prefix: str = "") -> list[str]:
+    """Register the current raw and warehouse tables as temporary views
+    (``raw_<feed>``, ``<table>``) so they can be queried with SQL."""
+    names = []
+    for f in FEEDS:
+        df = wh.read(RAW, f)
+        if df is not None:
+            df.createOrReplaceTempView(f"{prefix}raw_{f}")
+            names.append(f"{prefix}raw_{f}")
+    for t, df in current_tables(wh).items():
+        df.createOrReplaceTempView(f"{prefix}{t}")
+        names.append(f"{prefix}{t}")
+    return names

@@ -104,3 +104,17 @@ def files_to_load(local_names: DataFrame, changes: DataFrame, as_of: dt.datetime
     landed = landed_before(changes, as_of).select(F.col("relative_path").alias("file_name"))
     local = local_names.select("file_name").where(F.col("file_name").endswith(suffix)).distinct()
     return local.join(landed, "file_name", "left_anti")
+
+
+def list_folder(spark, folder: str, recursive: bool = False) -> DataFrame:
+    """Files actually present in a folder, as a table: relative path, size
+    and modification time. File contents are never read (the binary-file
+    source is pruned to its metadata columns)."""
+    base = folder.rstrip("/")
+    reader = spark.read.format("binaryFile")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    files = reader.load(base).select("path", "length", "modificationTime")
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + base.replace(".", r"\.") + "/", "")
+    return files.select(rel.alias("relative_path"), F.col("length").alias("size_bytes"),
+                        F.col("modificationTime").alias("last_modified"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockyard.operators.sentiment import load_lexicon
 from dockyard.plans import catchup as C
-from dockyard.plans.daily import MART, Warehouse, catch_up_batch, run_batch
+from dockyard.plans.daily import MART, Warehouse, catch_up_batch, publish_views, run_batch
 from dockyard.schemas import WAREHOUSE_TABLES
 from dockyard.sources.tables import read_feeds, read_table
 
@@ -52,3 +52,7 @@ def test_catch_up_equals_sequential_runs(spark, data_dir, size):
         for t in WAREHOUSE_TABLES:
             assert seq_dropped[run].get(t, 0) == out["dropped"][run].get(t, 0), (run, t)
     assert sum(out["dropped"][3].values()) > 0
+
+    names = publish_views(seq_wh, prefix="seq_")
+    assert "seq_fact_delivery" in names and "seq_raw_daily_delivery_report" in names
+    assert spark.sql("select count(*) from seq_fact_delivery").first()[0] == seq_wh.read(MART, "fact_delivery").count()

@@ -49,3 +49,12 @@ def test_load_feed_fails_on_bad_value_or_width(spark):
                   + '2025-01-01,"T1","D1","Ann","Late",1,"Open","A","n","extra"\n')
     with pytest.raises(Exception):
         load_feed(spark, [wide], "customer_service_report").collect()
+
+
+def test_list_folder_reads_metadata_only(spark):
+    from dockyard.sources.landing import list_folder
+    folder = tempfile.mkdtemp(prefix="landing-test-")
+    _write(folder, "a.csv", "x\n1\n")
+    _write(folder, "b.txt", "hello")
+    rows = {r.relative_path: r.size_bytes for r in list_folder(spark, folder).collect()}
+    assert rows == {"a.csv": 4, "b.txt": 5}
