@@ -1,6 +1,11 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the
 input tables (``<name>.parquet``) and returns a DataFrame.
 
+Staging jobs show one batch's clean rows; report jobs answer operational
+questions on the feeds (their definitions are in ``plans.reports``,
+``plans.audits`` and ``plans.approx``); warehouse jobs run the daily load
+and return what it wrote.
+
 Jobs that maintain warehouse tables write them under the session's state
 folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 """

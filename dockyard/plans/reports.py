@@ -36,6 +36,9 @@ def _ratio(num, den):
 # Deliveries -----------------------------------------------------------------
 
 def late_rate_by_carrier_month(delivery: DataFrame) -> DataFrame:
+    """On-time performance per carrier and shipment month: delivered
+    deliveries (latest report says delivered, any case or padding), how many
+    arrived after their expected date, and the share."""
     d = latest_deliveries(delivery).where(norm_text("status") == "delivered")
     g = d.groupBy("carrier_name", month_start("shipment_date").alias("shipment_month")).agg(
         F.count(F.lit(1)).alias("delivered"), F.count_if(_late()).alias("late"))
@@ -43,6 +46,8 @@ def late_rate_by_carrier_month(delivery: DataFrame) -> DataFrame:
 
 
 def cost_per_km_by_vehicle_type(delivery: DataFrame) -> DataFrame:
+    """Delivery cost and fuel per kilometre for each vehicle type, over
+    deliveries with a positive distance and a known cost."""
     d = latest_deliveries(delivery).where(
         (F.col("distance_km") > 0) & F.col("delivery_cost_usd").isNotNull())
     g = d.groupBy("vehicle_type").agg(
@@ -54,6 +59,9 @@ def cost_per_km_by_vehicle_type(delivery: DataFrame) -> DataFrame:
 
 
 def customer_activity(delivery: DataFrame) -> DataFrame:
+    """Per customer key: deliveries, first and last shipment, total cost and
+    late deliveries over the whole feed (one customer may hold a large share
+    of the rows; the aggregation is partial before its shuffle)."""
     d = latest_deliveries(delivery).withColumn(
         "customer_id", surrogate_key("customer_name", "customer_address"))
     return d.groupBy("customer_id").agg(
@@ -63,6 +71,8 @@ def customer_activity(delivery: DataFrame) -> DataFrame:
 
 
 def product_demand_by_month(delivery: DataFrame) -> DataFrame:
+    """Units and weight delivered per product and month of actual delivery,
+    counting only deliveries whose latest report says delivered."""
     d = latest_deliveries(delivery).where(
         (norm_text("status") == "delivered") & F.col("actual_delivery_date").isNotNull())
     return d.groupBy("product_name", "product_category",
@@ -72,6 +82,8 @@ def product_demand_by_month(delivery: DataFrame) -> DataFrame:
 
 
 def driver_performance(delivery: DataFrame) -> DataFrame:
+    """Per driver licence: distinct driver names seen, deliveries, late
+    share, and fuel per kilometre over deliveries with both figures."""
     d = latest_deliveries(delivery)
     usable = (F.col("fuel_used_liters").isNotNull() & F.col("distance_km").isNotNull()
               & (F.col("distance_km") > 0))
@@ -116,6 +128,9 @@ def _tickets_per_delivery(tickets: DataFrame) -> DataFrame:
 
 
 def ticket_rate_by_route(delivery: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Support tickets per hundred deliveries on each route; a ticket belongs
+    to the route of the delivery it names, and routes without tickets show 0.
+    Tickets are counted per delivery first, so the join is one-to-one."""
     d = latest_deliveries(delivery).select("delivery_id", "route_code")
     joined = d.join(_tickets_per_delivery(tickets), "delivery_id", "left")
     g = joined.groupBy("route_code").agg(
@@ -125,6 +140,8 @@ def ticket_rate_by_route(delivery: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def customer_service_by_customer(delivery: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per customer: deliveries, tickets about them, escalated tickets and
+    tickets per delivery, linking each ticket through its delivery."""
     d = latest_deliveries(delivery).select(
         "delivery_id", surrogate_key("customer_name", "customer_address").alias("customer_id"))
     joined = d.join(_tickets_per_delivery(tickets), "delivery_id", "left")
@@ -136,6 +153,8 @@ def customer_service_by_customer(delivery: DataFrame, tickets: DataFrame) -> Dat
 
 
 def ticket_resolution_by_agent(tickets: DataFrame) -> DataFrame:
+    """Ticket load and resolution times per support agent, from each
+    ticket's latest report."""
     t = latest_tickets(tickets)
     h = F.col("resolution_time_hours")
     return t.groupBy("agent_name").agg(
@@ -207,6 +226,8 @@ def vehicle_asof_delivery(delivery: DataFrame, vehicles: DataFrame) -> DataFrame
 
 
 def fuel_efficiency_by_vehicle(vehicles: DataFrame) -> DataFrame:
+    """Monthly distance (odometer range), fuel used and litres per 100 km for
+    each fleet vehicle."""
     days = vehicle_days(vehicles)
     g = days.groupBy("vehicle_id", month_start("report_date").alias("month")).agg(
         (F.max("mileage_km") - F.min("mileage_km")).cast(T.DecimalType(12, 2)).alias("km"),
@@ -216,6 +237,8 @@ def fuel_efficiency_by_vehicle(vehicles: DataFrame) -> DataFrame:
 
 
 def maintenance_spend_by_month(vehicles: DataFrame) -> DataFrame:
+    """Maintenance spend (refunds included), breakdowns, active vehicles and
+    negative entries per vehicle type and month."""
     days = vehicle_days(vehicles)
     return days.groupBy("vehicle_type", month_start("report_date").alias("month")).agg(
         F.count_distinct("vehicle_id").alias("vehicles"),
@@ -258,6 +281,8 @@ def inventory_days(inventory: DataFrame) -> DataFrame:
 
 
 def inventory_net_flow(inventory: DataFrame) -> DataFrame:
+    """Daily inbound, outbound and net shipments per warehouse name as
+    stored, from one count per warehouse, product and day."""
     g = inventory_days(inventory).groupBy("warehouse_name", "report_date").agg(
         F.sum("inbound_shipments").alias("inbound"), F.sum("outbound_shipments").alias("outbound"),
         F.count(F.lit(1)).alias("products"))
@@ -266,6 +291,8 @@ def inventory_net_flow(inventory: DataFrame) -> DataFrame:
 
 
 def stockout_days(inventory: DataFrame) -> DataFrame:
+    """Warehouse-product pairs that ran out of stock: how many days, the
+    first and last of them, and the lowest stock level."""
     out = inventory_days(inventory).where(
         F.col("report_date").isNotNull() & (F.col("stock_level") <= 0))
     return out.groupBy("warehouse_name", "product_name").agg(
@@ -274,6 +301,9 @@ def stockout_days(inventory: DataFrame) -> DataFrame:
 
 
 def warehouse_throughput(delivery: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each warehouse's dispatched deliveries per shipment day next to the
+    outbound shipments its inventory counts report for that day (full outer
+    match on name and day, 0 where a side is missing)."""
     d = latest_deliveries(delivery).where(
         F.col("origin_warehouse_name").isNotNull() & F.col("shipment_date").isNotNull())
     dispatched = d.groupBy(F.col("origin_warehouse_name").alias("warehouse_name"),
