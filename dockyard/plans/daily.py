@@ -339,6 +339,11 @@ def replace_all(wh: Warehouse, batch: Mapping[str, DataFrame], lex: Lexicon,
     return daily_load(wh, batch, lex, parallel)
 
 
+def batch_table(feed: str) -> str:
+    """Staging table holding every run's rows of a catch-up batch."""
+    return f"{feed}_batch"
+
+
 def catch_up_batch(wh: Warehouse, seqs: list[int], batch: Mapping[str, DataFrame], lex: Lexicon,
                    parallel: bool = True, stop_after: str | None = None) -> dict:
     """Apply several runs at once (``plans.catchup``); ``batch`` rows carry
@@ -351,12 +356,17 @@ def catch_up_batch(wh: Warehouse, seqs: list[int], batch: Mapping[str, DataFrame
         raise ValueError("too many runs in one catch-up batch")
     create_raw_tables(wh, replace=())
 
-    def write_raw(f):
-        return wh.write(RAW, f, batch[f].select(*feed_columns(f), "source_file", C.RUN), last)
-    raw_rows = _map_parallel({f: (lambda f=f: write_raw(f)) for f in FEEDS}, parallel)
+    # The batch's rows of every run are kept in a staging table for this
+    # pass; each raw table ends with the rows of the batch's last run, as a
+    # run-by-run load would leave it.
+    def write_batch(f):
+        return wh.write(STG, batch_table(f), batch[f].select(*feed_columns(f), "source_file", C.RUN), last)
+    raw_rows = _map_parallel({f: (lambda f=f: write_batch(f)) for f in FEEDS}, parallel)
+    raw = {f: spark.read.parquet(wh.version_path(STG, batch_table(f), last)) for f in FEEDS}
+    _map_parallel({f: (lambda f=f: wh.write(RAW, f, raw[f].where(F.col(C.RUN) == len(seqs)).drop(C.RUN), last))
+                   for f in FEEDS}, parallel)
     if stop_after == STOP_AFTER_RAW:
         raise RunStopped("stopped after raw tables")
-    raw = {f: spark.read.parquet(wh.version_path(RAW, f, last)) for f in FEEDS}
     report = quality.run_checks({f: df.drop(C.RUN) for f, df in raw.items()}, quality.RAW_CHECKS).collect()
     quality.enforce(report)
 

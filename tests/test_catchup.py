@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockyard.operators.sentiment import load_lexicon
 from dockyard.plans import catchup as C
-from dockyard.plans.daily import MART, Warehouse, catch_up_batch, publish_views, run_batch
+from dockyard.plans.daily import MART, RAW, Warehouse, catch_up_batch, publish_views, run_batch
 from dockyard.schemas import WAREHOUSE_TABLES
 from dockyard.sources.tables import read_feeds, read_table
 
@@ -48,6 +48,9 @@ def test_catch_up_equals_sequential_runs(spark, data_dir, size):
         a = seq_wh.read(MART, t)
         b = cu_wh.read(MART, t).select(*a.columns)
         assert _rows(a) == _rows(b), t
+    for f in feeds:
+        a = seq_wh.read(RAW, f)
+        assert _rows(a) == _rows(cu_wh.read(RAW, f).select(*a.columns)), f
     for run in (2, 3):
         for t in WAREHOUSE_TABLES:
             assert seq_dropped[run].get(t, 0) == out["dropped"][run].get(t, 0), (run, t)
