@@ -42,6 +42,8 @@ def state_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder; jobs keep their state there")
         root = tempfile.mkdtemp(prefix="dockyard-state-")
         spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
@@ -79,8 +81,9 @@ _SHIPPED: dict[tuple[str, str], str] = {}
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     """Make a Python package importable in tasks (as ``--py-files`` does).
 
-    Needed only where Python runs inside tasks (pandas functions). The
-    package is zipped once per session into the state folder.
+    Needed only where Python runs inside tasks and the package is not
+    installed on the executors. The package is zipped once per session into
+    the state folder, which must be reachable as a local path here.
     """
     import shutil
 
