@@ -12,7 +12,8 @@ set-wise instead, with the same result as sequential application:
   keys never match, so each kept NULL-key row stays.
 * Lookups into tables "as merged so far" (a ticket's customer from the
   delivery fact, an inventory row's product by name) are as-of lookups over
-  the run number: a window per lookup key ordered by run.
+  the run number: a window per lookup key over the versions and the
+  distinct (key, run) pairs asked for, then an equi-join back to the rows.
 * Type-2 history depends on each vehicle's open version between runs, so
   each vehicle's runs are folded in order by a grouped pandas function; a
   vehicle contributes at most one row per day.
@@ -98,38 +99,41 @@ def with_versions_before(existing: DataFrame | None, kept: DataFrame) -> DataFra
     return existing.withColumn(RUN, F.lit(0)).unionByName(kept, allowMissingColumns=True)
 
 
+def _asof_values(rows: DataFrame, versions: DataFrame, key: str, running) -> DataFrame:
+    """(key, run, __found) for every distinct (key, run) of ``rows``:
+    ``running`` of the versions' ``__v`` over runs up to and including that
+    run. The window sees only distinct pairs and versions, so a key shared
+    by very many rows is one pair per run here."""
+    vtype = versions.schema["__v"].dataType
+    wanted = rows.select(key, RUN).where(F.col(key).isNotNull()).distinct().select(
+        key, RUN, F.lit(1).alias("__kind"), F.lit(None).cast(vtype).alias("__v"))
+    found = versions.select(key, RUN, F.lit(0).alias("__kind"), "__v").unionByName(wanted)
+    w = Window.partitionBy(key).orderBy(RUN, "__kind").rowsBetween(Window.unboundedPreceding, 0)
+    return (found.withColumn("__found", running(F.col("__v")).over(w))
+            .where(F.col("__kind") == 1).select(key, RUN, "__found"))
+
+
 def asof_lookup(rows: DataFrame, versions: DataFrame, key: str, value: str) -> DataFrame:
     """Add ``value`` to each row from the newest version with the same
     ``key`` whose run is at or before the row's run (NULL when none, or when
     the key is NULL). Versions of a run precede the rows of that run."""
-    row_cols = rows.columns
-    v = versions.select(RUN, key, F.struct(F.col(value).alias("v")).alias("__val"),
-                        F.lit(0).alias("__kind"), F.lit(None).cast(rows.select(F.struct(*row_cols)).schema[0].dataType).alias("__row"))
-    r = rows.select(RUN, key, F.lit(None).cast(v.schema["__val"].dataType).alias("__val"),
-                    F.lit(1).alias("__kind"), F.struct(*row_cols).alias("__row"))
-    w = Window.partitionBy(key).orderBy(RUN, "__kind").rowsBetween(Window.unboundedPreceding, 0)
-    found = (v.unionByName(r).withColumn("__found", F.last("__val", ignorenulls=True).over(w))
-             .where(F.col("__kind") == 1))
-    return found.select(*[F.col(f"__row.{c}").alias(c) for c in row_cols],
-                        F.when(F.col(key).isNotNull(), F.col("__found.v")).alias(value))
+    v = versions.select(key, RUN, F.struct(F.col(value).alias("v")).alias("__v"))
+    found = _asof_values(rows, v, key, lambda c: F.last(c, ignorenulls=True))
+    return (rows.join(found, [key, RUN], "left")
+            .select(*rows.columns, F.col("__found.v").alias(value)))
 
 
 def product_asof(rows: DataFrame, product_versions: DataFrame) -> DataFrame:
     """Add ``product_id`` by exact product name as of each row's run: among
     product rows stored so far with that name, the latest ``cdc_datetime``
     (NULL first), ties by the higher ``product_id``."""
-    row_cols = rows.columns
     rank = F.struct(F.col("cdc_datetime").isNull().alias("n"), F.col("cdc_datetime").alias("d"),
                     F.col("product_id").alias("p"))
-    v = product_versions.select(RUN, "product_name", rank.alias("__rank"), F.lit(0).alias("__kind"))
-    v = v.withColumn("__row", F.lit(None).cast(rows.select(F.struct(*row_cols)).schema[0].dataType))
-    r = rows.select(RUN, "product_name", F.lit(None).cast(v.schema["__rank"].dataType).alias("__rank"),
-                    F.lit(1).alias("__kind"), F.struct(*row_cols).alias("__row"))
-    w = Window.partitionBy("product_name").orderBy(RUN, "__kind").rowsBetween(Window.unboundedPreceding, 0)
-    found = (v.unionByName(r).withColumn("__best", F.max("__rank").over(w))
-             .where(F.col("__kind") == 1))
-    return found.select(*[F.col(f"__row.{c}").alias(c) for c in row_cols],
-                        F.when(F.col("product_name").isNotNull(), F.col("__best.p")).alias("product_id"))
+    per_run = (product_versions.where(F.col("product_name").isNotNull())
+               .groupBy("product_name", RUN).agg(F.max(rank).alias("__v")))
+    found = _asof_values(rows, per_run, "product_name", F.max)
+    return (rows.join(found, ["product_name", RUN], "left")
+            .select(*rows.columns, F.col("__found.p").alias("product_id")))
 
 
 # Type-2 history -------------------------------------------------------------
