@@ -26,8 +26,8 @@ def feed_lateness_report(changes: DataFrame, feeds=FEEDS, run_hour: int = 3,
     due = (F.date_add(F.to_date("file_day"), 1).cast("timestamp_ntz")
            + F.make_dt_interval(F.lit(0), F.lit(run_hour)))
     files = files.where(F.col("file_day").isNotNull()).withColumn("due", due)
-    delay_hours = (F.unix_micros(F.col("landed_at").cast("timestamp"))
-                   - F.unix_micros(F.col("due").cast("timestamp"))) / 3.6e9
+    # Difference of the stored (time-zone-less) times, whatever the session zone.
+    delay_hours = F.timestamp_diff("MICROSECOND", F.col("due"), F.col("landed_at")) / 3.6e9
     old = F.col("last_modified") < F.col("landed_at") - F.make_dt_interval(F.lit(old_days))
     return files.groupBy("feed").agg(
         F.count(F.lit(1)).alias("files"),
