@@ -261,13 +261,6 @@ def daily_load(spark: SparkSession, d: str) -> DataFrame:
     return table_counts(spark, outcome.rows)
 
 
-def _first_load_table(spark: SparkSession, d: str, table: str) -> DataFrame:
-    wh, outcome = first_load(spark, d)
-    if isinstance(outcome, Exception):
-        raise outcome
-    return current_tables(wh)[table]
-
-
 def delivery_kpis_by_country_month(spark: SparkSession, d: str) -> DataFrame:
     """The flagship report, read from the merged fact and customer tables as
     the first load leaves them. Both are written before the dimension

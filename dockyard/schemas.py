@@ -85,11 +85,6 @@ def feed_columns(feed: str) -> list[str]:
     return [n for n, _ in feed_fields(feed)]
 
 
-def text_schema(feed: str) -> T.StructType:
-    """All-string schema with the feed's field names, for reading CSV text."""
-    return T.StructType([T.StructField(c, T.StringType()) for c in feed_columns(feed)])
-
-
 # Warehouse table names, in the order a daily run writes them.
 DIMENSIONS = ("dim_customer", "dim_product", "dim_route", "dim_vehicle",
               "dim_warehouse_inventory", "dim_date")

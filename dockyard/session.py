@@ -66,15 +66,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED: dict[tuple[str, str], str] = {}
 
 

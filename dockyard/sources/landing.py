@@ -57,13 +57,6 @@ def top_level(path: Column) -> Column:
     return ~path.contains("/")
 
 
-def pattern_files(listing: DataFrame, prefix: str, suffix: str = ".csv") -> DataFrame:
-    """Top-level listed files whose name starts with ``prefix`` and ends with
-    ``suffix`` (case-sensitive)."""
-    p = F.col("relative_path")
-    return listing.where(top_level(p) & p.startswith(prefix) & p.endswith(suffix))
-
-
 def run_date_of(landed_at: Column, run_hour: int = RUN_HOUR) -> Column:
     """The daily run that takes a file landed at ``landed_at``: the run of
     date R takes [R-1 run_hour:00, R run_hour:00)."""
