@@ -75,9 +75,10 @@ def near_duplicates(docs: DataFrame, method: Method = METHOD) -> DataFrame:
     an id are judged together. Other columns are ignored.
     """
     units, classes = similar_units(docs, method)
-    found = units.join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
-    heads = found.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("head"))
-    result = found.join(heads, "class", "left")
+    firsts = units.where("size > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
+    labelled = firsts.join(classes, "key", "left").withColumn("class", F.coalesce("class", "key"))
+    heads = labelled.join(labelled.groupBy("class").agg(F.min("first").alias("head")), "class").select("key", "head")
+    result = units.join(heads, "key", "left")
     component = F.when(F.col("size") > 0, F.col("head")).otherwise(F.col("doc_id"))
     return result.select("doc_id", F.col("size").alias("n_shingles"), component.alias("component_id"),
                          component.eqNullSafe(F.col("doc_id")).alias("kept"))

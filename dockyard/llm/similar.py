@@ -176,7 +176,8 @@ def similar_units(docs: DataFrame, method: Method) -> tuple[DataFrame, DataFrame
               .groupBy(F.col("at.doc_id").alias("at_id"))
               .agg(F.collect_list(F.struct(F.col("at.part").alias("part"), "key", F.col("component").alias("cluster"),
                                            "blocks")).alias("chosen")))
-    sets = (docs.join(chosen, docs["doc_id"] == chosen["at_id"]).select("text", "chosen")
+    # Always a sorted merge: ``chosen`` grows with the corpus, so no size of it is right to broadcast.
+    sets = (docs.join(chosen.hint("merge"), docs["doc_id"] == chosen["at_id"]).select("text", "chosen")
             .mapInArrow(_chosen_sets(method), "key long, cluster long, blocks long, hashes binary"))
     threshold = method.threshold_percent
     links = map_groups(block_pairs(sets, "cluster", "key", "blocks", "pair"), "pair",
