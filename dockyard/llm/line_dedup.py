@@ -48,7 +48,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     repeated = windows.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1")
     later = (windows.join(repeated, ["a", "b"]).where(place > F.col("first"))
              .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("j").alias("_later")))
-    joined = docs.select(*kept_columns).join(later, docs["doc_id"] == F.col("_id"), "left")
+    joined = docs.select(*kept_columns).join(later.hint("merge"), docs["doc_id"] == F.col("_id"), "left")
 
     lines = F.split("text", "\n", -1)
     filled = F.col("_filled")

@@ -87,7 +87,7 @@ def near_duplicates(docs: DataFrame, method: Method = METHOD) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, method: Method = METHOD) -> DataFrame:
     """``docs`` with one document of each group; rows without an id stay."""
     gone = near_duplicates(docs, method).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return docs.join(gone.hint("merge"), docs["doc_id"] == gone["_gone"], "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

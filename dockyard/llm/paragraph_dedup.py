@@ -66,7 +66,7 @@ def drop_repeated_paragraphs(docs: DataFrame, method: Method | None = None) -> D
               .where("n > 1"))
     later = (found.join(firsts, "class").where(F.struct("doc_id", "part") > F.col("first"))
              .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("part").alias("gone")))
-    return without_lines(docs.join(later, docs["doc_id"] == later["_id"], "left"), F.col("gone"))
+    return without_lines(docs.join(later.hint("merge"), docs["doc_id"] == later["_id"], "left"), F.col("gone"))
 
 
 def without_lines(docs: DataFrame, gone) -> DataFrame:
