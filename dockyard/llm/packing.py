@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from dockyard.llm.common import stored, table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-#: Words whose ids a task remembers, about 200 MB.
-REMEMBERED_WORDS = 700_000
+#: Words whose ids a task remembers, about 300 MB.
+REMEMBERED_WORDS = 1_500_000
 #: Stands between words that are encoded together; one token of its own.
 _MARK = "\x01"
 
@@ -76,16 +77,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [t.replace("\n", " ").split(" ") for t in texts]
-        found = [list(map(self.words.get, p)) for p in parts]
-        missing = {w for p, f in zip(parts, found) if None in f for w, ids in zip(p, f) if ids is None}
-        if missing:
-            new = self._learn(list(missing))
-            for p, f in zip(parts, found):
-                if None in f:
-                    f[:] = [new[w] if ids is None else ids for w, ids in zip(p, f)]
-            if len(self.words) < REMEMBERED_WORDS:
-                self.words.update(new)
-        return [b"".join(f) for f in found]
+        new: set[str] = set()
+        for p in parts:
+            new.update(filterfalse(self.words.__contains__, p))
+        if new:
+            self.words.update(self._learn(list(new)))
+        out = [b"".join(map(self.words.__getitem__, p)) for p in parts]
+        if len(self.words) > REMEMBERED_WORDS:  # frequent words came early and stay
+            for word in new:
+                del self.words[word]
+        return out
 
 
 _encoders: dict[str, WordEncoder] = {}
