@@ -150,13 +150,13 @@ def similar_units(docs: DataFrame, method: Method) -> tuple[DataFrame, DataFrame
 
     units: doc_id, part, size (distinct shingles), key (equal for equal
     shingle sets); classes: key, class, for keys linked with other keys, the
-    class being one of its keys.
+    class being one of its keys. Texts without an id link nothing.
     """
     docs = docs.select("doc_id", "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     units = stored(docs.mapInArrow(
         _signatures(method), f"doc_id {id_type}, part int, size long, key long, signature binary"), "signatures")
-    nodes = stored(units.where("size > 0").groupBy("key").agg(
+    nodes = stored(units.where("size > 0 and doc_id is not null").groupBy("key").agg(
         F.first("size").alias("size"), F.first("signature").alias("signature"),
         F.min(F.struct("doc_id", "part")).alias("at")), "nodes")
     width = 2 * method.rows
