@@ -15,6 +15,7 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from itertools import filterfalse
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
 
 from dockyard.llm.common import stored, table
 
@@ -43,37 +45,46 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.mark, = self._ids(_MARK)
+        # Lower-case words in composed form are what the normalizer would make of them.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.encode_special_tokens = True
+        self.plain.normalizer = Sequence([])
+        self.mark, = self._ids(self.tokenizer, _MARK)
         self.words: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+    @staticmethod
+    def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
-    def _encode(self, words: list[str]) -> list[bytes]:
+    def _encode(self, tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
         """Ids of each word, as little-endian 32-bit values."""
         if any(_MARK in w for w in words):
-            return [self._ids(w).tobytes() for w in words]
-        ids = self._ids(f" {_MARK} ".join(words))
+            return [self._ids(tokenizer, w).tobytes() for w in words]
+        ids = self._ids(tokenizer, f" {_MARK} ".join(words))
         cuts = (np.flatnonzero(ids == self.mark) * 4).tolist()
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(raw)])]
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of new words, by their stems: a word's closing punctuation is a token run of its own."""
-        halves = []
+        """Ids of new words. A word's closing punctuation is a token run of its
+        own, so words that differ in it, or in case, share a stem."""
+        if len(self.stems) > REMEMBERED_WORDS:
+            self.stems.clear()
+        halves, whole = [], []
         for word in words:
             stem = word.rstrip(".,!?;:")
-            if stem and stem[-1].isalnum() and stem.isascii():
-                halves.append((stem.lower(), word[len(stem):]))
+            if stem and stem[-1].isalnum() and (stem.isascii() or "\u03a3" not in stem and is_normalized("NFC", stem)):
+                halves.append((word, stem.lower(), word[len(stem):]))
             else:
-                halves.append((word, ""))
-        if len(self.stems) > REMEMBERED_WORDS:
-            self.stems.clear()
-        new = list({h for pair in halves for h in pair}.difference(self.stems))
+                whole.append(word)
+        new = list({h for _, *pair in halves for h in pair}.difference(self.stems))
         if new:
-            self.stems.update(zip(new, self._encode(new)))
-        return {w: self.stems[a] + self.stems[b] for w, (a, b) in zip(words, halves)}
+            self.stems.update(zip(new, self._encode(self.plain, new)))
+        out = {w: self.stems[a] + self.stems[b] for w, a, b in halves}
+        if whole:
+            out.update(zip(whole, self._encode(self.tokenizer, whole)))
+        return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [t.replace("\n", " ").split(" ") for t in texts]
