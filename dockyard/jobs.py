@@ -302,14 +302,13 @@ def create_raw_tables(spark: SparkSession, d: str) -> DataFrame:
 
 def _merge_example(spark: SparkSession, d: str, drop_target=(), drop_source=()) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "merge"))
-    # Staged once and stored, so the split, the key check and the merge
-    # read the stored rows instead of recomputing the deduplication.
-    wh.write(STG, "stg_delivery", staging.stg_delivery(_delivery(spark, d)), 1)
-    rows = wh.read(STG, "stg_delivery")
-    before = F.coalesce(F.col("cdc_datetime") < F.lit(MERGE_SPLIT), F.lit(False))
-    target = rows.where(before).drop(*drop_target)
-    source = rows.where(~before).drop(*drop_source)
-    wh.write(MART, "fact_delivery", target, 1)
+    # Each side keeps the latest state within its own rows, so a delivery
+    # reported on both sides of the split is an update.
+    delivery = _delivery(spark, d)
+    before = F.coalesce(F.col("report_date") < F.lit(MERGE_SPLIT), F.lit(False))
+    wh.write(MART, "fact_delivery", staging.stg_delivery(delivery.where(before)).drop(*drop_target), 1)
+    wh.write(STG, "stg_delivery", staging.stg_delivery(delivery.where(~before)).drop(*drop_source), 1)
+    source = wh.read(STG, "stg_delivery")
     stored = wh.read(MART, "fact_delivery")
     wh.write(MART, "fact_delivery", merge_rows(stored, source, "delivery_id"), 2)
     return wh.read(MART, "fact_delivery")

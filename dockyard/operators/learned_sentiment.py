@@ -14,6 +14,7 @@ stages, so nothing leaves the JVM per row.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -74,7 +75,8 @@ def fingerprint(labels: DataFrame, lex: Lexicon, max_depth: int = MAX_DEPTH) ->
     """Identity of the training rows, word list and settings (order-independent)."""
     h = labels.select(F.xxhash64("label_id", "note_text", "aspect", "sentiment").alias("h")).agg(
         F.sum(F.col("h").cast("decimal(38,0)")).alias("s"), F.count(F.lit(1)).alias("n")).first()
-    words = abs(hash(repr(sorted(lex.aspects.items())) + repr((lex.positive, lex.negative, lex.negators))))
+    words = hashlib.sha256(repr((sorted(lex.aspects.items()), *(sorted(w) for w in (
+        lex.positive, lex.negative, lex.negators)))).encode()).hexdigest()[:16]
     return f"{abs(int(h['s'] or 0))}_{h['n']}_{words}_{max_depth}"
 
 

@@ -46,8 +46,8 @@ def high_water_mark_drops(changes: DataFrame, feed_rows: dict[str, DataFrame]) -
     (largest non-NULL report date of its earlier runs' files, 1900-01-01 if
     none), the run's rows and how many are at or below that mark.
 
-    The marks are a running maximum over one row per (feed, run), so the
-    only shuffle of feed rows is the join to their file's run.
+    Each feed is read once and counted per run and report date; marks and
+    late rows both come from those counts.
     """
     runs = run_files(changes).select("relative_path", "feed", "run_date")
     rows = None
@@ -55,18 +55,13 @@ def high_water_mark_drops(changes: DataFrame, feed_rows: dict[str, DataFrame]) -
         part = df.select(F.lit(feed).alias("feed"), F.col("source_file").alias("relative_path"),
                          "report_date")
         rows = part if rows is None else rows.unionByName(part)
-    located = rows.join(runs, ["feed", "relative_path"], "inner")
-    per_run = located.groupBy("feed", "run_date").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("report_date").alias("max_date"))
-    all_runs = runs.select("feed", "run_date").distinct()
-    per_run = all_runs.join(per_run, ["feed", "run_date"], "left")
-    w = Window.partitionBy("feed").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_run.select("feed", "run_date",
-                           F.coalesce(F.max("max_date").over(w), F.lit(MIN_DATE)).alias("mark"),
-                           F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
-    late = (located.join(marks.select("feed", "run_date", "mark"), ["feed", "run_date"])
-            .where(F.col("report_date").isNull() | (F.col("report_date") <= F.col("mark")))
-            .groupBy("feed", "run_date").agg(F.count(F.lit(1)).alias("late_rows")))
-    return (marks.join(late, ["feed", "run_date"], "left")
-            .select("run_date", "feed", "mark", "rows",
-                    F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows")))
+    # A run without rows keeps its line through the outer side of the join.
+    counts = (runs.join(rows.withColumn("n", F.lit(1)), ["feed", "relative_path"], "left")
+              .groupBy("feed", "run_date", "report_date").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")))
+    earlier = (Window.partitionBy("feed").orderBy(F.unix_date("run_date"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    marked = counts.withColumn("mark", F.coalesce(F.max("report_date").over(earlier), F.lit(MIN_DATE)))
+    late = F.col("report_date").isNull() | (F.col("report_date") <= F.col("mark"))
+    return marked.groupBy("run_date", "feed", "mark").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_rows"))

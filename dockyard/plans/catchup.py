@@ -64,7 +64,7 @@ def kept_rows(staged: DataFrame, existing: DataFrame | None,
     marks = run_marks(staged, existing, date_col)
     first = F.lit(False) if existing is not None else (F.col(RUN) == F.lit(1))
     keep = first | F.coalesce(F.col(date_col) > F.col("__mark"), F.lit(False))
-    flagged = staged.join(F.broadcast(marks), RUN).withColumn("__keep", keep).drop("__mark").persist()
+    flagged = staged.join(marks, RUN).withColumn("__keep", keep).drop("__mark").persist()
     kept = flagged.where("__keep").drop("__keep")
     dropped = flagged.where(~F.col("__keep")).groupBy(RUN).agg(F.count(F.lit(1)).alias("dropped"))
     return kept, dropped, flagged

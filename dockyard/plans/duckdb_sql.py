@@ -394,19 +394,20 @@ select m.run_date, m.feed, m.mark,
 from marks m
 """
 
+# The latest state of each delivery within the rows before the split date, and within the others.
+_STORED_SQL, _INCOMING_SQL = (
+    STG_DELIVERY_SQL.replace("from daily_delivery_report)", f"from daily_delivery_report where {side})")
+    for side in ("report_date < date '2025-04-01'", "report_date is null or report_date >= date '2025-04-01'"))
+
 MERGE_UPSERT_SQL = f"""
-with s as ({STG_DELIVERY_SQL}),
-target as (select * from s where cdc_datetime < date '2025-04-01'),
-source as (select * from s where cdc_datetime is null or cdc_datetime >= date '2025-04-01')
+with target as ({_STORED_SQL}), source as ({_INCOMING_SQL})
 select * from target where delivery_id not in (select delivery_id from source where delivery_id is not null)
 union all select * from source
 """
 
 MERGE_SCHEMA_EVOLUTION_SQL = f"""
-with s as ({STG_DELIVERY_SQL}),
-target as (select * exclude (late_delivery_penalty_usd) from s where cdc_datetime < date '2025-04-01'),
-source as (select * exclude (insurance_cost_usd) from s
-           where cdc_datetime is null or cdc_datetime >= date '2025-04-01')
+with target as (select * exclude (late_delivery_penalty_usd) from ({_STORED_SQL})),
+source as (select * exclude (insurance_cost_usd) from ({_INCOMING_SQL}))
 select t.*, null::double late_delivery_penalty_usd from target t
   where delivery_id not in (select delivery_id from source where delivery_id is not null)
 union all
