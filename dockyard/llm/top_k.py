@@ -1,11 +1,12 @@
 """Exact nearest neighbours by inner product, with a three-phase uniform threshold.
 
 Vectors are split by dimension into slices, each of which scores on its own.
-1. Every slice sends its best partial scores per query; their sums bound the
-   k-th best total from below.
+1. Every slice sends its best partial scores per query. The full scores of
+   these few vectors bound the k-th best total from below.
 2. That bound, shared evenly among the slices, is a safe cutoff: a vector that
-   stays below it everywhere cannot reach the bound. Slices send all entries
-   at or above it.
+   stays below it everywhere cannot reach the bound. Nor can one whose partial
+   score falls short by more than the best of the other slices. Slices send
+   all entries that pass.
 3. The entries' full scores are computed, and the best are exact.
 
 Equal vectors count once and are expanded at the end, so large groups of
@@ -14,6 +15,8 @@ copies cost nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +28,9 @@ TOP = 5
 SCALE = 256
 SLICES = 2
 BLOCK_ROWS = 8192
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 8192
+#: Queries of a block that are scored at a time, which bounds a task's memory.
+STEP_QUERIES = 512
 
 
 def _usable(embedding: Column) -> Column:
@@ -69,7 +74,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = TOP, scale: int = SCAL
     distinct = stored(copies.groupBy("v").agg(F.min("vec_id").alias("rep"), F.sort_array(
         F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
     asked = stored(whole.where("asks").join(distinct.select("v", "rep"), "v").select("vec_id", "rep"), "queries")
-    query = asked.select("rep").distinct().join(distinct.select("rep", "v"), "rep")
+    query = stored(asked.select("rep").distinct().join(distinct.select("rep", "v"), "rep"), "query-vectors")
 
     row_blocks = -(-n // BLOCK_ROWS)
     query_blocks = -(-asked.count() // BLOCK_QUERIES)
@@ -80,51 +85,66 @@ def nearest(vectors: DataFrame, queries: Column, k: int = TOP, scale: int = SCAL
             .withColumn("query_block", every(query_blocks)).withColumn("key", key))
     best = k + 1
 
+    def partial_scores(asking: pa.Table, there: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        vectors = _matrix(there["v"]).T
+        for lo in range(0, len(asking), STEP_QUERIES):
+            yield lo, _matrix(asking["v"].slice(lo, STEP_QUERIES)) @ vectors
+
     def local_lists(asking: pa.Table, there: pa.Table) -> pa.Table:
-        """Best partial scores of a block per query, and its least one."""
-        if not asking.num_rows or not there.num_rows:
-            return pa.table({c: pa.array([], pa.int64()) for c in ("query", "rep", "slice", "part", "least")})
-        part = _matrix(asking["v"]) @ _matrix(there["v"]).T
-        m = min(best, part.shape[1])
-        top = np.argpartition(-part, m - 1, 1)[:, :m]
-        return pa.table({
-            "query": np.repeat(asking["rep"].to_numpy(), m), "rep": there["rep"].to_numpy()[top.ravel()],
-            "slice": np.full(top.size, asking["slice"][0].as_py()),
-            "part": np.take_along_axis(part, top, 1).ravel().astype(np.int64),
-            "least": np.repeat(part.min(1), m).astype(np.int64)})
+        """Best partial scores of a block per query."""
+        found = [pa.table({c: pa.array([], pa.int64()) for c in ("query", "rep", "slice", "part")})]
+        if asking.num_rows and there.num_rows:
+            asks, reps, m = asking["rep"].to_numpy(), there["rep"].to_numpy(), min(best, there.num_rows)
+            for lo, part in partial_scores(asking, there):
+                top = np.argpartition(-part, m - 1, 1)[:, :m]
+                found.append(pa.table({
+                    "query": np.repeat(asks[lo:lo + len(part)], m), "rep": reps[top.ravel()],
+                    "slice": np.full(top.size, asking["slice"][0].as_py()),
+                    "part": np.take_along_axis(part, top, 1).ravel().astype(np.int64)}))
+        return pa.concat_tables(found)
 
     def sufficient(asking: pa.Table, there: pa.Table) -> pa.Table:
         """All entries of a block at or above each query's cutoff."""
-        if not asking.num_rows or not there.num_rows:
-            return pa.table({"query": pa.array([], pa.int64()), "rep": pa.array([], pa.int64())})
-        part = _matrix(asking["v"]) @ _matrix(there["v"]).T
-        q, r = np.nonzero(part >= asking["cutoff"].to_numpy()[:, None])
-        return pa.table({"query": asking["rep"].to_numpy()[q], "rep": there["rep"].to_numpy()[r]})
+        found = [pa.table({"query": pa.array([], pa.int64()), "rep": pa.array([], pa.int64())})]
+        if asking.num_rows and there.num_rows:
+            asks, reps, cutoff = asking["rep"].to_numpy(), there["rep"].to_numpy(), asking["cutoff"].to_numpy()
+            for lo, part in partial_scores(asking, there):
+                q, r = np.nonzero(part >= cutoff[lo:lo + len(part), None])
+                found.append(pa.table({"query": asks[lo + q], "rep": reps[r]}))
+        return pa.concat_tables(found)
 
     def met(asking: DataFrame, func, schema: str) -> DataFrame:
         asking = (asking.withColumn("query_block", block(max(query_blocks, 1))).withColumn("row_block", every(row_blocks))
                   .withColumn("key", key))
         return asking.groupBy("key").cogroup(rows.groupBy("key")).applyInArrow(func, schema)
 
-    asking = _sliced(query, width, slices)
-    lists = stored(met(asking, local_lists, "query long, rep long, slice long, part long, least long"), "score-lists")
-    least = lists.groupBy("query", "slice").agg(F.min("least").alias("least"))
-    seen = (lists.drop("least").join(least, ["query", "slice"]).groupBy("query", "rep")
-            .agg(F.sum(F.col("part") - F.col("least")).alias("excess")))
-    ranked = seen.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("excess"))))
-    bound = ranked.groupBy("query").agg(
-        F.coalesce(F.max(F.when(F.col("place") == best, F.col("excess"))), F.lit(0)).alias("bound"))
-    cutoffs = least.join(bound, "query").select(
-        F.col("query").alias("rep"), "slice", (F.col("least") + F.col("bound") / slices).alias("cutoff"))
-    entries = met(asking.join(cutoffs, ["rep", "slice"]), sufficient, "query long, rep long").distinct()
-
     score = F.aggregate(F.zip_with("q", "v", lambda a, b: F.coalesce(a * b, F.lit(0).cast("long"))),
                         F.lit(0).cast("long"), lambda total, x: total + x)
-    full = (entries.join(distinct, "rep").join(query.select(F.col("rep").alias("query"), F.col("v").alias("q")), "query")
-            .select("query", "rep", "ids", score.alias("score")))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "rep")
-    finalists = full.withColumn("place", F.row_number().over(order)).where(F.col("place") <= best)
-    answers = (asked.withColumnRenamed("vec_id", "query_id").join(finalists, asked["rep"] == finalists["query"])
+
+    def finalists(pairs: DataFrame) -> DataFrame:
+        """The best of ``pairs`` (query, rep) by full score, in order."""
+        full = (pairs.join(distinct, "rep")
+                .join(query.select(F.col("rep").alias("query"), F.col("v").alias("q")), "query")
+                .select("query", "rep", "ids", score.alias("score")))
+        order = Window.partitionBy("query").orderBy(F.desc("score"), "rep")
+        return full.withColumn("place", F.row_number().over(order)).where(F.col("place") <= best)
+
+    asking = _sliced(query, width, slices)
+    lists = met(asking, local_lists, "query long, rep long, slice long, part long")
+    leading = Window.partitionBy("query", "slice").orderBy(F.desc("part"), "rep")
+    heads = stored(lists.withColumn("place", F.row_number().over(leading)).where(F.col("place") <= best), "score-lists")
+    # Without ``best`` vectors to compare with, every entry is sufficient.
+    bound = finalists(heads.select("query", "rep").distinct()).groupBy("query").agg(
+        F.max(F.when(F.col("place") == best, F.col("score"))).alias("bound"))
+    tops = heads.where("place = 1").select("query", "slice", F.col("part").alias("top"))
+    others = F.sum("top").over(Window.partitionBy("query")) - F.col("top")
+    cutoffs = tops.withColumn("others", others).join(bound, "query").select(
+        F.col("query").alias("rep"), "slice", F.coalesce(
+            F.greatest(F.floor(F.col("bound") / slices), F.col("bound") - F.col("others")),
+            F.lit(-(1 << 62))).alias("cutoff"))
+    entries = met(asking.join(cutoffs, ["rep", "slice"]), sufficient, "query long, rep long").distinct()
+    found = finalists(entries)
+    answers = (asked.select(F.col("vec_id").alias("query_id"), F.col("rep").alias("query")).join(found, "query")
                .select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id <> query_id"))
     final = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (answers.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
