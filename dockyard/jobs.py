@@ -27,7 +27,7 @@ from dockyard.operators import learned_sentiment as learned
 from dockyard.operators.sentiment import DRIVER_NOTE_ASPECTS, INVENTORY_NOTE_ASPECTS
 from dockyard.plans import approx, audits, reports, staging
 from dockyard.plans.daily import (
-    MART, RAW, STG, Warehouse, create_raw_tables as create_raw, current_tables, daily_load as load_batch,
+    AUDIT, EXCEPTIONS, MART, RAW, STG, Warehouse, create_raw_tables as create_raw, current_tables, daily_load as load_batch,
     table_counts,
 )
 from dockyard.schemas import (
@@ -205,7 +205,10 @@ def duplicate_rows_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quality_exceptions(spark: SparkSession, d: str) -> DataFrame:
-    return quality.exceptions(read_feeds(spark, d))
+    """Every row that fails a warn-level check, stored in a table of its own."""
+    wh = Warehouse(spark, new_work_dir(spark, "exceptions"))
+    wh.write(AUDIT, EXCEPTIONS, quality.exceptions(read_feeds(spark, d)), 1)
+    return wh.read(AUDIT, EXCEPTIONS)
 
 
 # Landing area -----------------------------------------------------------------

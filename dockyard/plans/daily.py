@@ -40,6 +40,12 @@ from dockyard.sources import fs
 RAW = "raw"
 STG = "stg"
 MART = "mart"
+AUDIT = "audit"
+
+# Tables of the audit namespace, one version per run.
+RAW_CHECK_REPORT = "raw_check_report"
+DIMENSION_CHECK_REPORT = "dimension_check_report"
+EXCEPTIONS = "exceptions"
 
 # Stops used to exercise recovery: the run raises after the named step.
 STOP_AFTER_RAW = "raw"
@@ -223,6 +229,25 @@ def _update_vehicle(wh: Warehouse, run: int, staged: DataFrame) -> tuple[int, in
     return wh.write(MART, table, merge_upsert(target, versions, "vehicle_id"), run), dropped
 
 
+def _check(wh: Warehouse, run: int, name: str, tables: Mapping[str, DataFrame], checks) -> list[dict]:
+    """Store the report of a run's checks as table ``name``, then raise on an
+    error-level violation, so that a stopped run leaves its report too."""
+    wh.write(AUDIT, name, quality.run_checks(dict(tables), checks).coalesce(1), run)
+    report = wh.spark.read.parquet(wh.version_path(AUDIT, name, run)).collect()
+    quality.enforce(report)
+    return [r.asDict() for r in report]
+
+
+def check_history(wh: Warehouse) -> DataFrame:
+    """Stored check reports of every run, stopped ones included: run and the
+    columns of a check report."""
+    reports = [wh.spark.read.parquet(wh.table_dir(AUDIT, name)) for name in (RAW_CHECK_REPORT, DIMENSION_CHECK_REPORT)
+               if wh.latest_version(AUDIT, name) is not None]
+    if not reports:
+        return wh.spark.createDataFrame([], quality.REPORT_SCHEMA).withColumn("run", F.lit(0))
+    return reports[0] if len(reports) == 1 else reports[0].unionByName(reports[1])
+
+
 def run_batch(wh: Warehouse, run: int, batch: Mapping[str, DataFrame], lex: Lexicon,
               parallel: bool = True, stop_after: str | None = None) -> RunResult:
     """Apply one batch as run number ``run``. Raises ``quality.CheckFailed``
@@ -242,9 +267,8 @@ def run_batch(wh: Warehouse, run: int, batch: Mapping[str, DataFrame], lex: Lexi
         raise RunStopped("stopped after raw tables")
     raw = {f: spark.read.parquet(wh.version_path(RAW, f, run)) for f in FEEDS}
 
-    report = quality.run_checks(raw, quality.RAW_CHECKS).collect()
-    result.checks = [r.asDict() for r in report]
-    quality.enforce(report)
+    wh.write(AUDIT, EXCEPTIONS, quality.exceptions(raw), run)
+    result.checks = _check(wh, run, RAW_CHECK_REPORT, raw, quality.RAW_CHECKS)
 
     delivery = raw["daily_delivery_report"]
     inventory_stg = staging.stg_warehouse_inventory(raw["warehouse_inventory_report"], lex)
@@ -267,9 +291,7 @@ def run_batch(wh: Warehouse, run: int, batch: Mapping[str, DataFrame], lex: Lexi
         result.rows[name], result.dropped[name] = rows, dropped
 
     dims = {t: spark.read.parquet(wh.version_path(MART, t, run)) for t in ("dim_customer", "dim_product")}
-    dim_report = quality.run_checks(dims, quality.DIMENSION_CHECKS).collect()
-    result.checks += [r.asDict() for r in dim_report]
-    quality.enforce(dim_report)
+    result.checks += _check(wh, run, DIMENSION_CHECK_REPORT, dims, quality.DIMENSION_CHECKS)
 
     fact_delivery = spark.read.parquet(wh.version_path(MART, "fact_delivery", run))
     tickets_stg = staging.stg_customer_service(raw["customer_service_report"])
@@ -367,8 +389,8 @@ def catch_up_batch(wh: Warehouse, seqs: list[int], batch: Mapping[str, DataFrame
                    for f in FEEDS}, parallel)
     if stop_after == STOP_AFTER_RAW:
         raise RunStopped("stopped after raw tables")
-    report = quality.run_checks({f: df.drop(C.RUN) for f, df in raw.items()}, quality.RAW_CHECKS).collect()
-    quality.enforce(report)
+    wh.write(AUDIT, EXCEPTIONS, quality.exceptions(raw), last)
+    _check(wh, last, RAW_CHECK_REPORT, raw, quality.RAW_CHECKS)
 
     by = [C.RUN]
     delivery = raw["daily_delivery_report"]
@@ -420,7 +442,7 @@ def catch_up_batch(wh: Warehouse, seqs: list[int], batch: Mapping[str, DataFrame
     rows = _map_parallel(phase1, parallel)
 
     dims = {t: spark.read.parquet(wh.version_path(MART, t, last)) for t in ("dim_customer", "dim_product")}
-    quality.enforce(quality.run_checks(dims, quality.DIMENSION_CHECKS).collect())
+    _check(wh, last, DIMENSION_CHECK_REPORT, dims, quality.DIMENSION_CHECKS)
 
     # Versions "as merged so far" for the two lookups, stored once so the
     # lookups do not recompute the staging plans.
