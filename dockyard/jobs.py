@@ -347,28 +347,26 @@ def approx_top_routes(spark: SparkSession, d: str) -> DataFrame:
 # Trained aspect sentiment ---------------------------------------------------------
 
 def _sentiment_model(spark: SparkSession, d: str):
-    lex = _lexicon(spark, d)
     train_rows, held = learned.split_labels(read_table(spark, d, "note_labels"))
-    model = learned.train_or_load(spark, train_rows, lex, f"{state_root(spark)}/models")
-    return model, lex, held
+    return learned.train_or_load(spark, train_rows, f"{state_root(spark)}/models"), held
 
 
 def learned_aspect_sentiment(spark: SparkSession, d: str) -> DataFrame:
     """Every distinct cleaned driver and inventory note labelled by the
     trained classifier for its kind's four aspects."""
-    model, lex, _ = _sentiment_model(spark, d)
+    model, _ = _sentiment_model(spark, d)
     parts = []
     for kind, table, column, aspects in (
             ("driver", DAILY_DELIVERY, "driver_notes", DRIVER_NOTE_ASPECTS),
             ("inventory", WAREHOUSE_INVENTORY, "inventory_notes", INVENTORY_NOTE_ASPECTS)):
         notes = (read_table(spark, d, table).select(strip_quotes(column).alias("note"))
                  .where(F.col("note").isNotNull()).distinct())
-        labelled = learned.label_notes(model, notes, aspects, lex)
+        labelled = learned.label_notes(model, notes, aspects)
         parts.append(labelled.select(F.lit(kind).alias("note_kind"), "note", "aspect", "sentiment"))
     return parts[0].unionByName(parts[1])
 
 
 def sentiment_model_eval(spark: SparkSession, d: str) -> DataFrame:
     """Held-out accuracy of the trained classifier and of the word-list rule, per aspect."""
-    model, lex, held = _sentiment_model(spark, d)
-    return learned.evaluate(model, held, lex)
+    model, held = _sentiment_model(spark, d)
+    return learned.evaluate(model, held, _lexicon(spark, d))
