@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import filterfalse
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -35,8 +35,20 @@ REMEMBERED_WORDS = 1_500_000
 _MARK = "\x01"
 
 
+class _KnownWords(dict):
+    """Ids by word. An unknown word gets an empty value, to be filled in, and is noted in ``new``."""
+
+    def __init__(self) -> None:
+        self.new: dict[str, bytearray] = {}
+
+    def __missing__(self, word: str) -> bytearray:
+        self[word] = self.new[word] = ids = bytearray()
+        return ids
+
+
 class WordEncoder:
-    """Token ids of texts, for tokenizers that never join text across spaces.
+    """Token ids of texts, for tokenizers that never join text across spaces
+    and mark the last token of a run of letters.
 
     Words repeat, so each is encoded once and remembered; the ids of a text
     are those of its words in a row.
@@ -50,7 +62,10 @@ class WordEncoder:
         self.plain.encode_special_tokens = True
         self.plain.normalizer = Sequence([])
         self.mark, = self._ids(self.tokenizer, _MARK)
-        self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words = _KnownWords()
         self.stems: dict[str, bytes] = {}
 
     @staticmethod
@@ -66,37 +81,52 @@ class WordEncoder:
         raw = ids.tobytes()
         return [raw[a:b] for a, b in zip([0, *(c + 4 for c in cuts)], [*cuts, len(raw)])]
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of new words. A word's closing punctuation is a token run of its
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of lower-case words of letters alone, which need no marks between them."""
+        ids = self._ids(self.plain, " ".join(words))
+        cuts = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
+        if len(cuts) != len(words):  # the tokenizer knows fewer letters than Python
+            return self._encode(self.plain, words)
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def _learn(self, words: dict[str, bytearray]) -> None:
+        """Fills in the ids of new words. A word's closing punctuation is a token run of its
         own, so words that differ in it, or in case, share a stem."""
         if len(self.stems) > REMEMBERED_WORDS:
             self.stems.clear()
         halves, whole = [], []
         for word in words:
-            stem = word.rstrip(".,!?;:")
+            stem = word.rstrip(punctuation)
             if stem and stem[-1].isalnum() and (stem.isascii() or "\u03a3" not in stem and is_normalized("NFC", stem)):
                 halves.append((word, stem.lower(), word[len(stem):]))
             else:
                 whole.append(word)
-        new = list({h for _, *pair in halves for h in pair}.difference(self.stems))
-        if new:
-            self.stems.update(zip(new, self._encode(self.plain, new)))
-        out = {w: self.stems[a] + self.stems[b] for w, a, b in halves}
-        if whole:
-            out.update(zip(whole, self._encode(self.tokenizer, whole)))
-        return out
+        new = {stem for _, stem, _ in halves}
+        new.update({end for _, _, end in halves})
+        new.difference_update(self.stems)
+        letters = list(filter(str.isalpha, new))
+        if letters:
+            self.stems.update(zip(letters, self._encode_letters(letters)))
+        others = list(new.difference(letters))
+        if others:
+            self.stems.update(zip(others, self._encode(self.plain, others)))
+        for word, stem, end in halves:
+            words[word] += self.stems[stem] + self.stems[end]
+        for word, ids in zip(whole, self._encode(self.tokenizer, whole) if whole else ()):
+            words[word] += ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        new: set[str] = set()
-        for p in parts:
-            new.update(filterfalse(self.words.__contains__, p))
-        if new:
-            self.words.update(self._learn(list(new)))
-        out = [b"".join(map(self.words.__getitem__, p)) for p in parts]
-        if len(self.words) > REMEMBERED_WORDS:  # frequent words came early and stay
-            for word in new:
-                del self.words[word]
+        known = self.words
+        parts = [list(map(known.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
+        self._learn(known.new)
+        out = list(map(b"".join, parts))
+        if len(known) > REMEMBERED_WORDS:  # frequent words came early and stay
+            for word in known.new:
+                del known[word]
+        else:
+            known.update(zip(known.new, map(bytes, known.new.values())))
+        known.new.clear()
         return out
 
 
