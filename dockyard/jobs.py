@@ -25,7 +25,7 @@ from dockyard.operators.sentiment import load_lexicon
 from dockyard.functions import strip_quotes
 from dockyard.operators import learned_sentiment as learned
 from dockyard.operators.sentiment import DRIVER_NOTE_ASPECTS, INVENTORY_NOTE_ASPECTS
-from dockyard.plans import approx, audits, reports, staging
+from dockyard.plans import approx, audits, planning, reports, staging
 from dockyard.plans.daily import (
     AUDIT, EXCEPTIONS, MART, RAW, STG, Warehouse, create_raw_tables as create_raw, current_tables, daily_load as load_batch,
     table_counts,
@@ -40,6 +40,9 @@ from dockyard.sources.tables import read_feeds, read_table
 # Split date of the merge examples: rows before it form the stored table,
 # the rest arrive as the incoming batch.
 MERGE_SPLIT = dt.date(2025, 4, 1)
+# Demand is learned from the weeks starting here; deliveries shipped later than the second date test the risk model.
+DEMAND_FROM, DEMAND_WEEKS, DEMAND_AHEAD = dt.date(2025, 1, 6), 21, 4
+RISK_HELD_OUT_FROM = dt.date(2025, 5, 1)
 # The instant at which the landing area is compared with the local folder.
 UPLOAD_AS_OF = dt.datetime(2025, 4, 1, 0, 0)
 
@@ -200,6 +203,30 @@ def vehicle_utilisation(spark: SparkSession, d: str) -> DataFrame:
     return reports.vehicle_utilisation(_delivery(spark, d), _vehicles(spark, d))
 
 
+def order_fulfilment(spark: SparkSession, d: str) -> DataFrame:
+    return planning.order_fulfilment(_delivery(spark, d))
+
+
+def delivery_flow_calendar(spark: SparkSession, d: str) -> DataFrame:
+    return planning.delivery_flow_calendar(_delivery(spark, d))
+
+
+def daily_stock_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    return planning.daily_stock_snapshot(_inventory(spark, d))
+
+
+def customer_master(spark: SparkSession, d: str) -> DataFrame:
+    return planning.customer_master(_delivery(spark, d))
+
+
+def product_demand_forecast(spark: SparkSession, d: str) -> DataFrame:
+    return planning.product_demand_forecast(_delivery(spark, d), DEMAND_FROM, DEMAND_WEEKS, DEMAND_AHEAD)
+
+
+def late_delivery_risk(spark: SparkSession, d: str) -> DataFrame:
+    return planning.late_delivery_risk(_delivery(spark, d), RISK_HELD_OUT_FROM)
+
+
 def duplicate_rows_report(spark: SparkSession, d: str) -> DataFrame:
     return reports.duplicate_rows_report(read_feeds(spark, d))
 

@@ -429,3 +429,40 @@ select c.customer_country,
 from f left join c on f.customer_id = c.customer_id
 group by all
 """
+
+ORDER_FULFILMENT_SQL = f"""
+with d as (select *, coalesce(lower(trim(status)) = 'delivered', false) arrived from ({LATEST_DELIVERIES_SQL}))
+select order_number, count(*) deliveries, count(*) filter (arrived) delivered, min(shipment_date) first_shipment,
+       case when bool_and(arrived) then max(actual_delivery_date) end completed_on,
+       bool_and(arrived and coalesce(actual_delivery_date <= expected_delivery_date, false)) on_time_in_full
+from d where order_number is not null group by 1
+"""
+
+DELIVERY_FLOW_CALENDAR_SQL = f"""
+with d as ({LATEST_DELIVERIES_SQL}),
+dates as (select unnest([shipment_date, expected_delivery_date, actual_delivery_date]) d from d),
+days as (select unnest(generate_series(min(d), max(d), interval 1 day))::date d from dates)
+select cast(strftime(days.d, '%Y%m%d') as int) date_id, days.d date_day, date_trunc('week', days.d)::date iso_week_start_date,
+       count(*) filter (shipment_date = days.d) shipped, count(*) filter (expected_delivery_date = days.d) due,
+       count(*) filter (actual_delivery_date = days.d) arrived,
+       count(*) filter (shipment_date <= days.d and (actual_delivery_date is null or actual_delivery_date > days.d)) under_way
+from days cross join d group by days.d
+"""
+
+DAILY_STOCK_SNAPSHOT_SQL = f"""
+with counts as (select * from ({INVENTORY_DAYS_SQL}) where report_date is not null and stock_level is not null),
+days as (select unnest(generate_series((select min(report_date) from counts),
+                                       (select max(report_date) from warehouse_inventory_report), interval 1 day))::date d)
+select warehouse_name, product_name, d "day", arg_max(stock_level, report_date) stock_level,
+       d - max(report_date) days_since_count
+from days join counts on report_date <= d group by warehouse_name, product_name, d
+"""
+
+CUSTOMER_MASTER_SQL = f"""
+with c as (select customer_id, cdc_datetime,
+       [trim(regexp_replace(lower(nfc_normalize(x)), '\\s+', ' ', 'g')) for x in [customer_name, customer_address]] who
+  from ({STG_CUSTOMERS_SQL}) where customer_id is not null)
+select customer_id, first_value(customer_id) over (partition by who order by cdc_datetime desc nulls first, customer_id desc)
+       master_id, count(*) over (partition by who) variants
+from c
+"""

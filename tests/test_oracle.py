@@ -51,6 +51,10 @@ CASES = {
     "high_water_mark_drops": (jobs.high_water_mark_drops, S.HIGH_WATER_MARK_DROPS_SQL),
     "merge_upsert": (jobs.merge_upsert, S.MERGE_UPSERT_SQL),
     "merge_schema_evolution": (jobs.merge_schema_evolution, S.MERGE_SCHEMA_EVOLUTION_SQL),
+    "order_fulfilment": (jobs.order_fulfilment, S.ORDER_FULFILMENT_SQL),
+    "delivery_flow_calendar": (jobs.delivery_flow_calendar, S.DELIVERY_FLOW_CALENDAR_SQL),
+    "daily_stock_snapshot": (jobs.daily_stock_snapshot, S.DAILY_STOCK_SNAPSHOT_SQL),
+    "customer_master": (jobs.customer_master, S.CUSTOMER_MASTER_SQL),
 }
 
 
