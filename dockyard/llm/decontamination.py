@@ -19,13 +19,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dockyard.llm.common import table
+from dockyard.llm.common import stored, table
 from dockyard.llm.words import ALPHANUMERIC, Words, chunks, find_words
 
 PHRASE_WORDS = 10
 SAMPLE_EVERY = 8
 SHARD_BYTES = 2 << 20
+#: Benchmark text searched for in one pass over the documents; tasks hold its phrases in memory.
+PASS_BYTES = 4 << 20
 
 
 class Phrases(NamedTuple):
@@ -40,9 +43,7 @@ class Phrases(NamedTuple):
 
 def test_phrases(benchmark: DataFrame, phrase_words: int = PHRASE_WORDS) -> Phrases:
     """All runs of ``phrase_words`` words of every item of ``benchmark``
-    (item_id, text); a shorter item, unless empty, is one phrase. Benchmarks
-    are held in memory by every task: they are test sets, whose size does not
-    follow the corpus."""
+    (item_id, text); a shorter item, unless empty, is one phrase."""
     rows = benchmark.select("item_id", "text").where("text is not null").toArrow().combine_chunks()
     found: dict[tuple[int, ...], set[int]] = {}
     if rows.num_rows:
@@ -171,7 +172,6 @@ def occurrences(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]
 class Hits(NamedTuple):
     lo: int
     hi: int
-    data: np.ndarray
     offsets: np.ndarray
     words: Words
     hit: np.ndarray                           # whether each word is part of an occurrence
@@ -179,13 +179,19 @@ class Hits(NamedTuple):
     spans: list[tuple[int, int, int]]         # (text, start, end) in bytes, merged
 
 
-def _hits(column: pa.Array, phrases: Phrases) -> Iterator[Hits]:
+def _hits(column: pa.Array, earlier: pa.Array, phrases: Phrases) -> Iterator[Hits]:
+    """Occurrences in shards of a column's texts, merged with the spans found ``earlier``."""
     for lo, hi, data, offsets in chunks(column, SHARD_BYTES):
         words = find_words(data, offsets, ALPHANUMERIC)
         phrase, start = occurrences(words, phrases)
         change = np.zeros(len(words.hashes) + 1, np.int64)
         np.add.at(change, start, 1)
         np.add.at(change, start + phrases.lengths[phrase], -1)
+        before = earlier.slice(lo, hi - lo)
+        known = before.flatten()
+        base = np.repeat(offsets[:-1], pc.fill_null(pc.list_value_length(before), 0).to_numpy(zero_copy_only=False))
+        np.add.at(change, np.searchsorted(words.starts, known.field("start").to_numpy() + base), 1)
+        np.add.at(change, np.searchsorted(words.starts, known.field("end").to_numpy() + base), -1)
         hit = np.cumsum(change)[:-1] > 0
         text = np.searchsorted(words.first, start, "right") - 1
         pairs = np.unique(np.stack([text, phrase], 1), axis=0)
@@ -201,25 +207,22 @@ def _hits(column: pa.Array, phrases: Phrases) -> Iterator[Hits]:
         cuts = np.flatnonzero(edge)
         spans = [(int(np.searchsorted(words.first, a, "right") - 1), int(words.starts[a]), int(words.ends[b - 1]))
                  for a, b in zip(cuts[:-1], cuts[1:]) if hit[a]]
-        yield Hits(lo, hi, data, offsets, words, hit, items, spans)
+        yield Hits(lo, hi, offsets, words, hit, items, spans)
 
 
 def _by_text(pairs: list[tuple], texts: int) -> pa.Array:
     return pa.array(np.searchsorted(np.array([p[0] for p in pairs], np.int64), np.arange(texts + 1)), pa.int32())
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
-    """doc_id, n_words, n_hit (words inside occurrences of test phrases), items
-    (ids with occurring phrases) and spans (start, end in UTF-8 bytes).
-
-    Case of A-Z is ignored, as is everything but letters and digits between
-    words. Null texts have no words. Columns other than doc_id and text are ignored.
-    """
-    phrases = test_phrases(benchmark, phrase_words)
+def _searched(docs: DataFrame, phrases: Phrases, item_type: T.DataType) -> DataFrame:
+    """``docs`` after one pass: ``_spans`` grows by the occurrences of
+    ``phrases``; ``_new``, ``_words`` and ``_hit`` are items found in this pass,
+    words, and words inside spans."""
+    kept = [c for c in docs.columns if c != "_spans"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for h in _hits(batch.column(1), phrases):
+            for h in _hits(batch.column("text"), batch.column("_spans"), phrases):
                 n, first = h.hi - h.lo, h.words.first
                 total = np.concatenate([[0], np.cumsum(h.hit)])
                 items = pa.ListArray.from_arrays(_by_text(h.items, n), phrases.items.take(
@@ -227,42 +230,53 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, phrase_words: int
                 spans = pa.ListArray.from_arrays(_by_text(h.spans, n), pa.StructArray.from_arrays(
                     [pa.array([s[k] - h.offsets[s[0]] for s in h.spans], pa.int64()) for k in (1, 2)], ["start", "end"]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(h.lo, n), pa.array(np.diff(first), pa.int64()),
-                     pa.array(total[first[1:]] - total[first[:-1]], pa.int64()), items, spans],
-                    ["doc_id", "n_words", "n_hit", "items", "spans"])
+                    [*(batch.column(c).slice(h.lo, n) for c in kept), spans, items, pa.array(np.diff(first), pa.int64()),
+                     pa.array(total[first[1:]] - total[first[:-1]], pa.int64())],
+                    [*kept, "_spans", "_new", "_words", "_hit"])
+
+    schema = docs.select(*kept, "_spans").schema
+    for name, kind in (("_new", T.ArrayType(item_type)), ("_words", T.LongType()), ("_hit", T.LongType())):
+        schema.add(name, kind)
+    return docs.select(*kept, "_spans").mapInArrow(run, schema)
+
+
+def _marked(docs: DataFrame, benchmark: DataFrame, phrase_words: int) -> DataFrame:
+    """``docs`` with ``_spans``, ``_items``, ``_words`` and ``_hit`` over all of
+    ``benchmark``, which is searched for in parts of about PASS_BYTES."""
+    item_type = benchmark.schema["item_id"].dataType
+    passes = 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES
+    found = docs.withColumn("_spans", F.array().cast("array<struct<start: bigint, end: bigint>>")).withColumn(
+        "_items", F.array().cast(T.ArrayType(item_type)))
+    for i in range(passes):
+        if i:
+            found = stored(found.drop("_words", "_hit"), "benchmark-spans")
+        part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
+        found = _searched(found, test_phrases(part, phrase_words), item_type)
+        found = found.withColumn("_items", F.array_union("_items", "_new")).drop("_new")
+    return found
+
+
+def find_contamination(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
+    """doc_id, n_words, n_hit (words inside occurrences of test phrases), items
+    (ids with occurring phrases) and spans (start, end in UTF-8 bytes).
 
-    id_type, item_type = (df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (benchmark, "item_id")))
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, n_words long, n_hit long, items array<{item_type}>, "
-             "spans array<struct<start: bigint, end: bigint>>")
+    Case of A-Z is ignored, as is everything but letters and digits between
+    words. Null texts have no words. Columns other than doc_id and text are ignored.
+    """
+    return _marked(docs.select("doc_id", "text"), benchmark, phrase_words).select(
+        "doc_id", F.col("_words").alias("n_words"), F.col("_hit").alias("n_hit"), F.col("_items").alias("items"),
+        F.col("_spans").alias("spans"))
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS) -> DataFrame:
     """``docs`` with every occurrence of a test phrase cut out of ``text``;
     all rows and columns stay."""
-    phrases = test_phrases(benchmark, phrase_words)
-    at = docs.columns.index("text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(at)
-            changed: dict[int, str] = {}
-            for h in _hits(column, phrases):
-                left: dict[int, list[bytes]] = {}
-                done: dict[int, int] = {}
-                for t, a, b in h.spans:
-                    left.setdefault(t, []).append(h.data[done.get(t, h.offsets[t]):a].tobytes())
-                    done[t] = b
-                for t, parts in left.items():
-                    changed[h.lo + t] = b"".join([*parts, h.data[done[t]:h.offsets[t + 1]].tobytes()]).decode()
-            if changed:
-                mask = np.zeros(len(column), bool)
-                mask[list(changed)] = True
-                column = pc.replace_with_mask(column, pa.array(mask), pa.array(
-                    [changed[i] for i in sorted(changed)], column.type))
-            yield batch.set_column(at, batch.schema.field(at), column)
-
-    return docs.mapInArrow(run, docs.schema)
+    raw = F.col("text").cast("binary")
+    from_ = F.concat(F.array(F.lit(0).cast("long")), F.col("_spans")["end"])
+    to = F.concat(F.col("_spans")["start"], F.array(F.octet_length("text").cast("long")))
+    left = F.zip_with(from_, to, lambda a, b: F.substr(raw, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
+    text = F.when(F.col("_hit") > 0, F.array_join(left, "")).otherwise(F.col("text"))
+    return _marked(docs, benchmark, phrase_words).withColumn("text", text).select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

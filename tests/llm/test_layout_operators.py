@@ -14,7 +14,7 @@ from dockyard.llm.packing import best_fit, pack, token_pieces
 from dockyard.llm.sharding import into_shards
 from dockyard.llm.top_k import nearest
 
-TEXTS = [None, "", "Hello,  World!", "don't stop.)", "a\x01b \x1c c", "ÉCOLE école", "ΣΑΣ İx", "<|endoftext|> x", "7 up " * 3000]
+TEXTS = [None, "", "it's IT'S's dogs' a1b2*** 中文。 ª² ŉ.", "Hello,  World!", "don't stop.)", "a\x01b \x1c c", "ÉCOLE école", "ΣΑΣ İx", "<|endoftext|> x", "7 up " * 3000]
 
 
 def test_token_pieces_round_trip(spark):

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from dockyard.llm import decontamination
 from dockyard.llm.decontamination import find_contamination, remove_benchmark_passages
 from dockyard.llm.language_id import keep_identified, label_languages, train
 from dockyard.llm.line_dedup import drop_repeated_lines
@@ -110,7 +111,9 @@ def test_bands_reach_the_recall():
     assert bands * rows <= 64 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
 
 
-def test_contamination_equals_brute_force(spark):
+@pytest.mark.parametrize("pass_bytes", [decontamination.PASS_BYTES, 100])
+def test_contamination_equals_brute_force(spark, monkeypatch, pass_bytes):
+    monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
     rng = random.Random(4)
     items = [sentence(rng, n, "abc") for n in (30, 12, 10, 4, 1)] + [None, "", "--"]
     items.append(items[0])
