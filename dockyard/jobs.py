@@ -260,6 +260,16 @@ def high_water_mark_drops(spark: SparkSession, d: str) -> DataFrame:
     return audits.high_water_mark_drops(_changes(spark, d), read_feeds(spark, d))
 
 
+def feed_quality_by_run(spark: SparkSession, d: str) -> DataFrame:
+    """Check results of every daily run; they and the failing rows are stored
+    in tables of their own. Stopping a run on an error is left to the load."""
+    changes, feeds = _changes(spark, d), read_feeds(spark, d)
+    wh = Warehouse(spark, new_work_dir(spark, "feed-quality"))
+    wh.write(AUDIT, EXCEPTIONS, audits.exceptions_by_run(changes, feeds), 1)
+    wh.write(AUDIT, "feed_quality", audits.feed_quality_by_run(changes, feeds), 1)
+    return wh.read(AUDIT, "feed_quality")
+
+
 # Warehouse loads ----------------------------------------------------------------
 
 _FIRST_LOADS: dict[tuple[str, str], tuple[Warehouse, object]] = {}

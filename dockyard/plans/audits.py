@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockyard.operators.quality import RAW_CHECKS, exceptions
 from dockyard.schemas import FEEDS, MIN_DATE
 from dockyard.sources.landing import assign_runs, first_inserts, top_level
 
@@ -65,3 +66,35 @@ def high_water_mark_drops(changes: DataFrame, feed_rows: dict[str, DataFrame]) -
     return marked.groupBy("run_date", "feed", "mark").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_rows"))
+
+
+def feed_quality_by_run(changes: DataFrame, feed_rows: dict[str, DataFrame], checks=RAW_CHECKS) -> DataFrame:
+    """Result of every row check for every daily run that loads a file: the
+    run's rows of the feed and how many fail. Feeds without rows in a run
+    count zero.
+
+    Rows are counted per file first, so only one row per file meets its run.
+    """
+    files = run_files(changes).select("relative_path", "feed", "run_date")
+    runs = files.select("run_date").distinct()
+    report = None
+    for feed, df in feed_rows.items():
+        own = [c for c in checks if c.table == feed]
+        names = [f"c{i}" for i in range(len(own))]
+        per_file = df.groupBy(F.col("source_file").alias("relative_path")).agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count_if(c.failing()).alias(n) for c, n in zip(own, names)])
+        per_run = (files.where(F.col("feed") == feed).join(per_file, "relative_path")
+                   .groupBy("run_date").agg(*[F.sum(n).alias(n) for n in ("rows", *names)]))
+        results = F.array(*[F.struct(
+            F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"), F.lit(c.name).alias("check_name"),
+            F.lit(c.severity).alias("severity"), F.col("rows"), F.col(n).alias("violations")) for c, n in zip(own, names)])
+        part = runs.join(per_run, "run_date", "left").na.fill(0).select("run_date", F.inline(results))
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+def exceptions_by_run(changes: DataFrame, feed_rows: dict[str, DataFrame]) -> DataFrame:
+    """Rows that fail a warn-level check, with the daily run that loads them."""
+    runs = run_files(changes).select(F.col("relative_path").alias("source_file"), F.col("feed").alias("table_name"), "run_date")
+    return exceptions(feed_rows).join(runs, ["table_name", "source_file"]).select(
+        "run_date", "table_name", "column_name", "check_name", "source_file", "value")

@@ -6,8 +6,9 @@ code. The surrogate key is spelled out with DuckDB's md5 (its built-in
 numeric md5 helpers read other bytes).
 """
 
+from dockyard.operators.quality import RAW_CHECKS
 from dockyard.schemas import (
-    CUSTOMER_SERVICE, DAILY_DELIVERY, VEHICLE_USAGE, WAREHOUSE_INVENTORY, feed_columns,
+    CUSTOMER_SERVICE, DAILY_DELIVERY, FEEDS, VEHICLE_USAGE, WAREHOUSE_INVENTORY, feed_columns,
 )
 
 
@@ -466,3 +467,25 @@ select customer_id, first_value(customer_id) over (partition by who order by cdc
        master_id, count(*) over (partition by who) variants
 from c
 """
+
+FEED_QUALITY_BY_RUN_SQL = f"""
+with files as (
+  select relative_path, cast(min_by(landed_at, change_id) - interval 3 hour as date) + 1 run_date,
+         regexp_extract(relative_path, '^({"|".join(FEEDS)})') feed
+  from landed_files where action = 'INSERT' group by relative_path),
+failures as (
+  select table_name, column_name, check_name, source_file from ({QUALITY_EXCEPTIONS_SQL}) union all
+  select 'customer_service_report', 'ticket_id', 'not_null', source_file from customer_service_report where ticket_id is null
+  union all
+  select 'daily_delivery_report', 'delivery_id', 'not_null', source_file from daily_delivery_report where delivery_id is null
+  union all
+  select 'vehicle_usage_report', 'vehicle_id', 'not_null', source_file from vehicle_usage_report where vehicle_id is null),
+checks(t, c, n, severity) as (values {", ".join(str((c.table, c.column, c.name, c.severity)) for c in RAW_CHECKS)}),
+feed_rows as ({" union all ".join(f"select '{f}' feed, source_file from {f}" for f in FEEDS)})
+select run_date, t table_name, c column_name, n check_name, severity,
+       (select count(*) from feed_rows r join files f on r.source_file = f.relative_path and r.feed = f.feed
+        where f.run_date = runs.run_date and r.feed = t) "rows",
+       (select count(*) from failures r join files f on r.source_file = f.relative_path and r.table_name = f.feed
+        where f.run_date = runs.run_date and r.table_name = t and r.column_name = c and r.check_name = n) violations
+from (select distinct run_date from files where feed <> '') runs cross join checks
+"""

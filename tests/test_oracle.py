@@ -51,6 +51,7 @@ CASES = {
     "high_water_mark_drops": (jobs.high_water_mark_drops, S.HIGH_WATER_MARK_DROPS_SQL),
     "merge_upsert": (jobs.merge_upsert, S.MERGE_UPSERT_SQL),
     "merge_schema_evolution": (jobs.merge_schema_evolution, S.MERGE_SCHEMA_EVOLUTION_SQL),
+    "feed_quality_by_run": (jobs.feed_quality_by_run, S.FEED_QUALITY_BY_RUN_SQL),
     "order_fulfilment": (jobs.order_fulfilment, S.ORDER_FULFILMENT_SQL),
     "delivery_flow_calendar": (jobs.delivery_flow_calendar, S.DELIVERY_FLOW_CALENDAR_SQL),
     "daily_stock_snapshot": (jobs.daily_stock_snapshot, S.DAILY_STOCK_SNAPSHOT_SQL),
