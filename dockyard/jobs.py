@@ -224,7 +224,7 @@ def product_demand_forecast(spark: SparkSession, d: str) -> DataFrame:
 
 
 def late_delivery_risk(spark: SparkSession, d: str) -> DataFrame:
-    return planning.late_delivery_risk(_delivery(spark, d), RISK_HELD_OUT_FROM)
+    return planning.late_delivery_risk(_delivery(spark, d), RISK_HELD_OUT_FROM, new_work_dir(spark, "late-risk"))
 
 
 def duplicate_rows_report(spark: SparkSession, d: str) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 import unicodedata
 
 import pandas as pd
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -124,13 +124,14 @@ def product_demand_forecast(delivery: DataFrame, first_week: dt.date, training_w
             .select("product_name", "w.week_start", "forecast_units", F.col("w.units").alias("actual_units")))
 
 
-def late_delivery_risk(delivery: DataFrame, held_out_from: dt.date) -> DataFrame:
+def late_delivery_risk(delivery: DataFrame, held_out_from: dt.date, model_dir: str) -> DataFrame:
     """Probability of late arrival for deliveries in transit, and for finished
     ones shipped on or after ``held_out_from``, which the model has not seen.
 
     A logistic regression over what is known at shipment. Its penalty drops
     factors that tell nothing. Without both outcomes to learn from, every
-    delivery gets the share of late ones seen so far (none seen: a half).
+    delivery gets the share of late ones seen so far (none seen: a half). The
+    model is saved in ``model_dir``, a new folder.
     """
     shipped, due, arrived = (F.col(c) for c in ("shipment_date", "expected_delivery_date", "actual_delivery_date"))
     status = norm_text("status")
@@ -154,6 +155,9 @@ def late_delivery_risk(delivery: DataFrame, held_out_from: dt.date) -> DataFrame
         VectorAssembler(inputCols=flags, outputCol="features"),
         LogisticRegression(labelCol="late", regParam=RISK_PENALTY, elasticNetParam=1.0, standardization=False),
     ]).fit(training)
+    # A model fresh from training holds on to its session and cannot be sent to tasks; a saved one can.
+    model.save(model_dir)
+    model = PipelineModel.load(model_dir)
     # Sums over partitions may differ in their last digits from one run to the next.
     chance = F.round(vector_to_array("probability")[1], 6)
     return model.transform(asked).select("delivery_id", chance.alias("late_probability"))

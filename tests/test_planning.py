@@ -42,6 +42,7 @@ def test_risk_model_beats_the_overall_share_on_unseen_deliveries(spark, data_dir
     share = latest.where(early).agg(F.avg(late)).first()[0]
     risk = jobs.late_delivery_risk(spark, d)
     assert risk.where("late_probability is null or late_probability not between 0 and 1").isEmpty()
+    assert 0 < latest.join(risk, "delivery_id").agg(F.avg("late_probability")).first()[0] < 1
     unseen = latest.where(~early).select("delivery_id", late).join(risk, "delivery_id", "left").collect()
 
     def loss(guess):
