@@ -114,6 +114,14 @@ def find_words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray = SPACED
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each sequence of words, from word ``starts`` up to ``ends``."""
+    _grow(len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * _powers[:len(hashes)], out=total[1:])
+    return mix((total[ends] - total[starts]) * _inverses[starts])
+
+
 def shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct k-word shingles of each segment, sorted: (hashes, first).
     A segment of fewer words, but not none, has one: its whole sequence."""

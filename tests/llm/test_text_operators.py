@@ -13,6 +13,7 @@ from dockyard.llm.language_id import keep_identified, label_languages, train
 from dockyard.llm.line_dedup import drop_repeated_lines
 from dockyard.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from dockyard.llm.paragraph_dedup import drop_repeated_paragraphs, tuned_bands
+from dockyard.llm.repeated_runs import repeated_runs
 
 SCHEMA = "doc_id long, text string, size int, class string, key string"
 ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
@@ -106,6 +107,42 @@ def test_repeated_passages_keep_their_first_copy(spark):
     assert [r.doc_id for r in got if r.changed] == [2, 3, 4]
 
 
+def test_repeated_passages_do_not_depend_on_line_breaks(spark):
+    rng = random.Random(9)
+    passage = sentence(rng, 60)
+    words = passage.split(" ")
+    short = "\n".join(" ".join(words[i:i + 12]) for i in range(0, 60, 12))
+    own = [sentence(rng, 45) for _ in range(8)]
+    texts = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", f"{own[4]}\n{short}\n{own[5]}",
+             f"{own[6]} {short}", f"{short} {own[7]}"]
+    got = drop_repeated_paragraphs(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], f"{own[2]} {own[3]}", f"{own[4]}\n{own[5]}", own[6], own[7]]
+    assert [(r.n_removed, r.changed) for r in got] == [(0, False)] + [(1, True)] * 4
+
+
+def test_repeated_runs_equal_brute_force(spark):
+    rng = random.Random(10)
+    pool = [sentence(rng, n).split(" ") for n in (20, 49, 50, 51, 70, 200)] + [["a", "b", "c"] * 30]
+    texts = odd_texts()
+    for _ in range(60):
+        words = []
+        for _ in range(rng.randint(1, 5)):
+            part = rng.choice(pool)
+            lo = rng.randrange(len(part))
+            words += rng.choice([part, part[lo:], part[:lo]]) + sentence(rng, rng.randint(0, 3)).split(" ")
+        texts.append("".join(w + rng.choice(" \n") for w in words))
+    seen, want = set(), set()
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(ASCII_LOWER))
+        for j in range(len(words) - 49):
+            window = tuple(words[j:j + 50])
+            if window in seen:
+                want.update((i, k) for k in range(j, j + 50))
+            seen.add(window)
+    got = {(r.doc_id, k) for r in repeated_runs(documents(spark, texts)).collect() for k in range(r["at"], r["at"] + r["n"])}
+    assert got == want
+
+
 def test_bands_reach_the_recall():
     bands, rows = tuned_bands(0.8, 0.999, 64)
     assert bands * rows <= 64 and 1 - (1 - 0.8 ** rows) ** bands >= 0.999
