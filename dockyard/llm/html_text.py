@@ -22,8 +22,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that never show text.
-HIDDEN = frozenset("head script style template noscript iframe noembed noframes object audio video canvas svg math "
-                   "datalist title".split())
+HIDDEN = frozenset("head script style template noscript iframe noembed noframes object audio video canvas datalist "
+                   "title".split())
+#: Elements of drawings and formulas that describe or define things and are not displayed.
+UNDRAWN = {"svg": frozenset("title desc defs metadata symbol clippath mask marker pattern".split()),
+           "math": frozenset("annotation annotation-xml mphantom".split())}
+#: HTML elements that end a drawing or formula left open before them.
+_ENDS_DRAWING = frozenset("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li "
+                          "listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+#: Parts of a formula that may hold HTML.
+_FORMULA_TEXT = frozenset("mi mo mn ms mtext annotation-xml".split())
 #: Elements that start and end lines.
 BLOCK = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure "
                   "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre "
@@ -53,16 +61,23 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Node:
-    __slots__ = ("tag", "attributes", "children")
+    #: ``inside`` tells what the content belongs to: "svg", whose own text does
+    #: not show, "text" within it, "math", or "" for HTML.
+    __slots__ = ("tag", "attributes", "children", "inside", "undrawn")
 
-    def __init__(self, tag: str, attributes: dict[str, str]):
+    def __init__(self, tag: str, attributes: dict[str, str], around: str = ""):
         self.tag, self.attributes, self.children = tag, attributes, []
+        self.undrawn = tag in UNDRAWN.get(around, ())
+        self.inside = tag if tag in UNDRAWN else around
+        if around == "svg" and tag in ("text", "foreignobject"):
+            self.inside = "text" if tag == "text" else ""
 
     @property
     def hidden(self) -> bool:
         a = self.attributes
-        return (self.tag in HIDDEN or "hidden" in a or a.get("aria-hidden", "").lower() == "true"
-                or (self.tag == "input") or bool(a) and bool(_CONCEALED.search(a.get("style", ""))))
+        # KaTeX's style sheet hides this copy of a formula; the copy beside it shows.
+        return (self.tag in HIDDEN or self.undrawn or "hidden" in a or self.tag == "input"
+                or bool(a) and (bool(_CONCEALED.search(a.get("style", ""))) or "katex-mathml" in a.get("class", "").split()))
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -78,7 +93,7 @@ def parse(html: str) -> Node:
     while at < n:
         found = _TOKEN.search(html, at)
         end = found.start() if found else n
-        if end > at:
+        if end > at and stack[-1].inside != "svg":
             stack[-1].children.append(unescape(html[at:end]))
         if not found:
             break
@@ -94,6 +109,9 @@ def parse(html: str) -> Node:
                 if stack[i].tag in _SCOPE and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
                     break
             continue
+        if stack[-1].inside and tag in _ENDS_DRAWING and stack[-1].tag not in _FORMULA_TEXT:
+            while stack[-1].inside:
+                stack.pop()
         closes, limits = IMPLIED_END.get(tag, ((), ()))
         if tag in _ENDS_PARAGRAPH:
             _close(stack, {"p"}, _SCOPE)
@@ -103,8 +121,10 @@ def parse(html: str) -> Node:
             _close(stack, _CELLS | {"tr"}, {"table"})
         if closes:
             _close(stack, closes, limits)
-        node = Node(tag, _attributes(found[3]))
+        node = Node(tag, _attributes(found[3]), stack[-1].inside)
         stack[-1].children.append(node)
+        if found[3].endswith("/") and (stack[-1].inside or node.inside):
+            continue
         if tag in RAW:
             close = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             text = html[at:close.start() if close else n]
@@ -230,6 +250,9 @@ def render(root: Node, depth: int = 0) -> list[str]:
                 work.append((node, False))
             elif tag in _CELLS:
                 out.text(" ")
+            elif tag == "text" and node.inside == "text":
+                out.text(" ")
+                work.append((" ", True))
             work += [(c, True) for c in reversed(node.children)]
     out.end()
     return out.lines

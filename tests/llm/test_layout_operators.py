@@ -127,3 +127,17 @@ def test_pages(spark):
     odd = [None, "", "<", "</p></table>x", "<table>" * 500 + "deep", "<!-- open", "a<td>b<li>c"]
     got = visible_text(spark.createDataFrame([(i, None, h) for i, h in enumerate(odd)], "page_id long, url string, html string"))
     assert [r.text for r in got.orderBy("page_id").collect()][:4] == [None, "", "<", "x"]
+
+
+def test_formulas_and_drawings_show_their_text():
+    katex = ('<span class="katex"><span class="katex-mathml"><math><mi>x</mi><annotation>x tex</annotation></math></span>'
+             '<span class="katex-html" aria-hidden="true"><span>x</span></span></span>')
+    pages = {
+        f"<p>Let {katex} be": ["Let x be"],
+        "a <math><mi>y</mi><mo>=</mo><mn>2</mn><annotation>tex</annotation></math> b": ["a y=2 b"],
+        "a<svg><title>no</title><defs/><desc>no</desc> no <g><path d='M0'/><text>North</text><text>So<tspan>uth</tspan></text>"
+        "</g></svg>b": ["a North South b"],
+        "<svg><path><p>after": ["after"], "<desc>shown</desc>": ["shown"],
+        "<svg><foreignObject><div>box</div></foreignObject></svg>": ["box"],
+    }
+    assert {page: render(parse(page)) for page in pages} == pages
