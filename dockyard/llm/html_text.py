@@ -51,6 +51,9 @@ _ENDS_PARAGRAPH = BLOCK - {"body", "html", "dd", "dt", "li", "option", "optgroup
 #: Scopes that an end tag or a paragraph's implied end does not cross.
 _SCOPE = frozenset(("table", "td", "th", "caption", "button", "object", "template"))
 
+#: Elements that hold rows or cells and no text of their own.
+_TABLE_PARTS = _ROWS | {"table", "tr"}
+
 #: Tables nested deeper than this are plain blocks.
 ALIGNED_DEPTH = 20
 
@@ -121,6 +124,8 @@ def parse(html: str) -> Node:
             _close(stack, _CELLS | {"tr"}, {"table"})
         if closes:
             _close(stack, closes, limits)
+        if tag in _CELLS or tag in _ROWS or tag == "tr":
+            _back_to_table(stack, tag)
         node = Node(tag, _attributes(found[3]), stack[-1].inside)
         stack[-1].children.append(node)
         if found[3].endswith("/") and (stack[-1].inside or node.inside):
@@ -130,7 +135,7 @@ def parse(html: str) -> Node:
             text = html[at:close.start() if close else n]
             node.children.append(unescape(text) if tag in ("textarea", "title") else text)
             at = close.end() if close else n
-        elif tag not in VOID:
+        elif tag not in VOID and not (tag == "form" and stack[-1].tag in _TABLE_PARTS):
             stack.append(node)
     return root
 
@@ -147,6 +152,20 @@ def _close(stack: list[Node], tags: set[str] | frozenset[str], limits: set[str]
         del stack[cut:]
 
 
+def _back_to_table(stack: list[Node], tag: str) -> None:
+    """Ends misplaced elements between a table and its next part, and opens the row that a cell lacks."""
+    for i in range(len(stack) - 1, 0, -1):
+        if stack[i].tag in _TABLE_PARTS:
+            del stack[i + 1:]
+            if tag in _CELLS and stack[i].tag != "tr":
+                row = Node("tr", {})
+                stack[i].children.append(row)
+                stack.append(row)
+            return
+        if stack[i].tag in _SCOPE:
+            return
+
+
 class _Lines:
     """Text in lines: white space collapses, blocks break, gaps never double."""
 
@@ -186,6 +205,19 @@ def _cells(node: Node) -> Iterator[list[Node]]:
                 yield from _cells(child)
 
 
+def _loose(node: Node) -> Iterator[Node | str]:
+    """Visible content of a table, its row groups and rows that stands in no cell."""
+    for child in node.children:
+        if isinstance(child, str):
+            if child.strip():
+                yield child
+        elif not child.hidden:
+            if child.tag in _TABLE_PARTS and child.tag != "table":
+                yield from _loose(child)
+            elif child.tag not in _CELLS and child.tag != "colgroup":
+                yield child
+
+
 def _table(node: Node, depth: int) -> list[str]:
     """Cells padded to the widest of their column; a cell with several lines takes several."""
     rows = [[render(c, depth + 1) for c in row] for row in _cells(node)]
@@ -226,9 +258,7 @@ def render(root: Node, depth: int = 0) -> list[str]:
             out.gap = True
         elif tag == "table" and depth < ALIGNED_DEPTH:
             out.end(True)
-            loose = [c for c in node.children if isinstance(c, str) and c.strip()
-                     or isinstance(c, Node) and c.tag not in {"tr", "colgroup"} | _ROWS and not c.hidden]
-            for child in loose:
+            for child in _loose(node):
                 holder = Node("", {})
                 holder.children = [child]
                 out.put(render(holder, depth + 1))

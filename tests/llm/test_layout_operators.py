@@ -141,3 +141,15 @@ def test_formulas_and_drawings_show_their_text():
         "<svg><foreignObject><div>box</div></foreignObject></svg>": ["box"],
     }
     assert {page: render(parse(page)) for page in pages} == pages
+
+
+def test_tables_lose_no_text():
+    pages = {
+        "<table><tr><form><td>a</td><td>b</td></form></tr></table>": ["a | b"],
+        "<table><tbody><td>a<td>b<tr><td>c</table>": ["a | b", "c"],
+        "<table><td>a</td></table>": ["a"],
+        "<table><tbody>one<tr>two<td>a</td><b>three</b></tr></tbody></table>": ["one", "two", "three", "a"],
+        "<table><tr><div>one<td>a</td></div></tr></table>": ["one", "a"],
+        "<table><tr><td><table><td>in</table>x<td>b</table>": ["in | b", "   |", "x  |"],
+    }
+    assert {page: render(parse(page)) for page in pages} == pages
