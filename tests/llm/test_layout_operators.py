@@ -153,3 +153,12 @@ def test_tables_lose_no_text():
         "<table><tr><td><table><td>in</table>x<td>b</table>": ["in | b", "   |", "x  |"],
     }
     assert {page: render(parse(page)) for page in pages} == pages
+
+
+def test_stray_quotes_in_tags():
+    pages = {
+        "<p title='it's'>Hello all, don't go <b>x</b></p>": ["Hello all, don't go x"],
+        "<p title='a > b' \">one \"two\"</p>": ['one "two"'],
+        "<a href=?q=\"x>one</a> \"two\"": ['one "two"'],
+    }
+    assert {page: render(parse(page)) for page in pages} == pages
