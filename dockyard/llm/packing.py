@@ -29,8 +29,8 @@ from dockyard.llm.common import stored, table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-#: Words whose ids a task remembers, about 300 MB.
-REMEMBERED_WORDS = 1_500_000
+#: Words, and as many stems, whose ids a task remembers: under 150 MB.
+REMEMBERED_WORDS = 300_000
 #: Stands between words that are encoded together; one token of its own.
 _MARK = "\x01"
 
@@ -116,6 +116,11 @@ class WordEncoder:
         for word, ids in zip(whole, self._encode(self.tokenizer, whole) if whole else ()):
             words[word] += ids
 
+    def forget(self) -> None:
+        """Frees the remembered words."""
+        self.words = _KnownWords()
+        self.stems = {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         known = self.words
         parts = [list(map(known.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
@@ -130,6 +135,7 @@ class WordEncoder:
         return out
 
 
+#: Loaded tokenizers. Workers outlive their tasks, so a task leaves no words in them.
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -142,22 +148,26 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_path not in _encoders:
             _encoders[tokenizer_path] = WordEncoder(tokenizer_path)
+        encoder = _encoders[tokenizer_path]
         end = np.uint32(END_OF_DOCUMENT).tobytes()
-        for batch in batches:
-            texts = pc.fill_null(batch.column(1), "")
-            for lo in range(0, len(texts), 256):
-                owner, piece, ids = [], [], []
-                for i, raw in enumerate(_encoders[tokenizer_path].encode(texts.slice(lo, 256).to_pylist())):
-                    raw += end
-                    for k in range(0, len(raw), 4 * capacity):
-                        owner.append(lo + i)
-                        piece.append(k // (4 * capacity))
-                        ids.append(raw[k:k + 4 * capacity])
-                number = np.array(piece)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(owner)), pa.array(number, pa.int32()),
-                    pa.array(number * capacity, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                    pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
+        try:
+            for batch in batches:
+                texts = pc.fill_null(batch.column(1), "")
+                for lo in range(0, len(texts), 256):
+                    owner, piece, ids = [], [], []
+                    for i, raw in enumerate(encoder.encode(texts.slice(lo, 256).to_pylist())):
+                        raw += end
+                        for k in range(0, len(raw), 4 * capacity):
+                            owner.append(lo + i)
+                            piece.append(k // (4 * capacity))
+                            ids.append(raw[k:k + 4 * capacity])
+                    number = np.array(piece)
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(owner)), pa.array(number, pa.int32()),
+                        pa.array(number * capacity, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()),
+                        pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
+        finally:
+            encoder.forget()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

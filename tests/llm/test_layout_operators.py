@@ -162,3 +162,15 @@ def test_stray_quotes_in_tags():
         "<a href=?q=\"x>one</a> \"two\"": ['one "two"'],
     }
     assert {page: render(parse(page)) for page in pages} == pages
+
+
+def test_packing_leaves_no_words_in_its_worker(spark):
+    def held(batches):
+        from dockyard.llm import packing
+        for batch in batches:
+            yield batch.from_pydict({"words": [sum(len(e.words) + len(e.stems) for e in packing._encoders.values())]})
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = spark.range(2000, numPartitions=1).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
+    assert token_pieces(texts, path).count() == 2000
+    assert spark.range(8, numPartitions=8).mapInArrow(held, "words long").agg(F.max("words")).first()[0] == 0
