@@ -9,7 +9,8 @@ All visible text is kept, menus and footers included.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Set
 from html import unescape
 
 import pyarrow as pa
@@ -51,6 +52,10 @@ _ENDS_PARAGRAPH = BLOCK - {"body", "html", "dd", "dt", "li", "option", "optgroup
 #: Scopes that an end tag or a paragraph's implied end does not cross.
 _SCOPE = frozenset(("table", "td", "th", "caption", "button", "object", "template"))
 
+#: End tags that cross scopes.
+_CROSSES_SCOPES = _ROWS | {"table", "tr", "body", "html"}
+_PARAGRAPH = frozenset("p")
+
 #: Elements that hold rows or cells and no text of their own.
 _TABLE_PARTS = _ROWS | {"table", "tr"}
 
@@ -59,6 +64,8 @@ ALIGNED_DEPTH = 20
 
 #: Quotes enclose a value only after "="; elsewhere in a tag they are ordinary characters.
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"'][^\s>]*)?)*+)>|<[!?/][^>]*>", re.S)
+#: All that can follow the last ">" of a page.
+_OPEN_COMMENT = re.compile(r"<!--()().*", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 _CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -90,12 +97,51 @@ def _attributes(text: str) -> dict[str, str]:
     return {k.lower(): unescape(v.strip("\"'")) for k, v in _ATTRIBUTE.findall(text)}
 
 
+class _Open:
+    """The open elements, outermost first, and where those of each tag stand."""
+
+    def __init__(self, root: Node):
+        self.nodes = [root]
+        self.places: dict[str, list[int]] = {}
+
+    def push(self, node: Node) -> None:
+        self.places.setdefault(node.tag, []).append(len(self.nodes))
+        self.nodes.append(node)
+
+    def cut(self, place: int) -> None:
+        """Ends the element at ``place`` and all within it."""
+        while len(self.nodes) > place:
+            self.places[self.nodes.pop().tag].pop()
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost element of ``tags``, or 0."""
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def close(self, tags: Set[str], limits: Set[str]) -> None:
+        """Ends the outermost element of ``tags`` within the nearest limit."""
+        limit = self.last(limits - tags)
+        found = [places[i] for t in tags if (places := self.places.get(t)) and (i := bisect_right(places, limit)) < len(places)]
+        if found:
+            self.cut(min(found))
+
+    def back_to_table(self, tag: str) -> None:
+        """Ends misplaced elements between a table and its next part, and opens the row that a cell lacks."""
+        part = self.last(_TABLE_PARTS)
+        if part > self.last(_SCOPE - _TABLE_PARTS):
+            self.cut(part + 1)
+            if tag in _CELLS and self.nodes[part].tag != "tr":
+                row = Node("tr", {})
+                self.nodes[part].children.append(row)
+                self.push(row)
+
+
 def parse(html: str) -> Node:
     """The page's elements as a tree; unknown and misplaced tags never fail."""
     root = Node("", {})
-    stack, at, n = [root], 0, len(html)
+    opened, at, n = _Open(root), 0, len(html)
+    stack, last_end = opened.nodes, html.rfind(">")
     while at < n:
-        found = _TOKEN.search(html, at)
+        found = (_TOKEN if at <= last_end else _OPEN_COMMENT).search(html, at)
         end = found.start() if found else n
         if end > at and stack[-1].inside != "svg":
             stack[-1].children.append(unescape(html[at:end]))
@@ -106,27 +152,24 @@ def parse(html: str) -> Node:
             continue
         tag = found[2].lower()
         if found[1]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
-                if stack[i].tag in _SCOPE and tag not in ("table", "tr", "tbody", "thead", "tfoot", "body", "html"):
-                    break
+            place = opened.last((tag,))
+            if place and (tag in _CROSSES_SCOPES or place >= opened.last(_SCOPE)):
+                opened.cut(place)
             continue
         if stack[-1].inside and tag in _ENDS_DRAWING and stack[-1].tag not in _FORMULA_TEXT:
             while stack[-1].inside:
-                stack.pop()
+                opened.cut(len(stack) - 1)
         closes, limits = IMPLIED_END.get(tag, ((), ()))
         if tag in _ENDS_PARAGRAPH:
-            _close(stack, {"p"}, _SCOPE)
+            opened.close(_PARAGRAPH, _SCOPE)
         if tag == "tr":
-            _close(stack, _CELLS, {"table"})
+            opened.close(_CELLS, {"table"})
         elif tag in _ROWS:
-            _close(stack, _CELLS | {"tr"}, {"table"})
+            opened.close(_CELLS | {"tr"}, {"table"})
         if closes:
-            _close(stack, closes, limits)
+            opened.close(closes, limits)
         if tag in _CELLS or tag in _ROWS or tag == "tr":
-            _back_to_table(stack, tag)
+            opened.back_to_table(tag)
         node = Node(tag, _attributes(found[3]), stack[-1].inside)
         stack[-1].children.append(node)
         if found[3].endswith("/") and (stack[-1].inside or node.inside):
@@ -137,36 +180,10 @@ def parse(html: str) -> Node:
             node.children.append(unescape(text) if tag in ("textarea", "title") else text)
             at = close.end() if close else n
         elif tag not in VOID and not (tag == "form" and stack[-1].tag in _TABLE_PARTS):
-            stack.append(node)
+            opened.push(node)
     return root
 
 
-def _close(stack: list[Node], tags: set[str] | frozenset[str], limits: set[str] | frozenset[str]) -> None:
-    """Ends the outermost open element of ``tags`` within the nearest limit."""
-    cut = None
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag in tags:
-            cut = i
-        elif stack[i].tag in limits:
-            break
-    if cut:
-        del stack[cut:]
-
-
-def _back_to_table(stack: list[Node], tag: str) -> None:
-    """Ends misplaced elements between a table and its next part, and opens the row that a cell lacks."""
-    for i in range(len(stack) - 1, 0, -1):
-        if stack[i].tag in _TABLE_PARTS:
-            del stack[i + 1:]
-            if tag in _CELLS and stack[i].tag != "tr":
-                row = Node("tr", {})
-                stack[i].children.append(row)
-                stack.append(row)
-            return
-        if stack[i].tag in _SCOPE:
-            return
-
-
 class _Lines:
     """Text in lines: white space collapses, blocks break, gaps never double."""
 

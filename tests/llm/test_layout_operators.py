@@ -3,6 +3,7 @@
 import json
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -174,3 +175,10 @@ def test_packing_leaves_no_words_in_its_worker(spark):
     texts = spark.range(2000, numPartitions=1).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id").alias("text"))
     assert token_pieces(texts, path).count() == 2000
     assert spark.range(8, numPartitions=8).mapInArrow(held, "words long").agg(F.max("words")).first()[0] == 0
+
+
+@pytest.mark.parametrize("page", ["<div>" * 200_000 + "end", "<a " * 200_000, "<p><button>" + "<div>" * 200_000 + "end", "<li>" * 200_000])
+def test_unclosed_tags_take_linear_time(page):
+    started = time.process_time()
+    assert "".join(render(parse(page)))[-3:] in ("end", "<a", "", "-")
+    assert time.process_time() - started < 20

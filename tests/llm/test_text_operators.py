@@ -213,3 +213,10 @@ def test_held_out_accuracy(spark, data_dir):
     assert right.first()[0] >= 0.95
 
 
+
+
+def test_signs_beyond_ascii_are_no_letters(spark):
+    model = train(spark.createDataFrame([("abba abba", "aa"), ("zozo zozo", "zz")], "text string, lang string"))
+    texts = ["3 × 4 = 12", "×÷", "6 ÷ 2", "× zozo", "ª"]
+    found = label_languages(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [r.lang_pred == "und" for r in found] == [True, True, True, False, False]
