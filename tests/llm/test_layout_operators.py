@@ -180,5 +180,5 @@ def test_packing_leaves_no_words_in_its_worker(spark):
 @pytest.mark.parametrize("page", ["<div>" * 200_000 + "end", "<a " * 200_000, "<p><button>" + "<div>" * 200_000 + "end", "<li>" * 200_000])
 def test_unclosed_tags_take_linear_time(page):
     started = time.process_time()
-    assert "".join(render(parse(page)))[-3:] in ("end", "<a", "", "-")
+    assert "".join(render(parse(page))).endswith(page[-3:].strip() if page[-1] != ">" else "-")
     assert time.process_time() - started < 20
