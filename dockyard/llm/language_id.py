@@ -31,7 +31,6 @@ _RULED_OUT = -100.0
 
 #: Words are runs of ASCII letters and of characters beyond ASCII.
 _LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalpha()))
-_ASCII_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 
 #: Scripts by ranges of the first byte of a character in UTF-8.
 _SCRIPT_RANGES = [
@@ -190,9 +189,9 @@ def _label(column: pa.Array, model: LanguageModel) -> Iterator[tuple[int, int, p
                           for c in range(columns)], 1) if columns else np.zeros((hi - lo, 1))
         best, sums = share.argmax(1), share.sum(1)
         if columns:
-            for t in np.flatnonzero(sums):  # characters beyond ASCII may all be signs
-                a, b = offsets[t], offsets[t + 1]
-                if not _ASCII_LETTER[data[a:b]].any() and not any(map(str.isalpha, bytes(data[a:b]).decode())):
+            some = np.flatnonzero(sums)  # characters beyond ASCII may all be signs
+            for t in some[data[words.starts[words.first[some]]] >= 128]:
+                if not any(map(str.isalpha, bytes(data[offsets[t]:offsets[t + 1]]).decode())):
                     sums[t] = 0
         best[sums == 0] = columns
         owner = np.repeat(np.arange(hi - lo), np.diff(words.first))
