@@ -23,9 +23,10 @@ from dockyard.operators import quality
 from dockyard.operators.incremental import merge_upsert as merge_rows
 from dockyard.operators.sentiment import load_lexicon
 from dockyard.functions import strip_quotes
+from dockyard.functions.json_paths import json_document, text_at
 from dockyard.operators import learned_sentiment as learned
 from dockyard.operators.sentiment import DRIVER_NOTE_ASPECTS, INVENTORY_NOTE_ASPECTS
-from dockyard.plans import approx, audits, planning, reports, staging
+from dockyard.plans import approx, audits, history, planning, reports, staging
 from dockyard.plans.daily import (
     AUDIT, EXCEPTIONS, MART, RAW, STG, Warehouse, create_raw_tables as create_raw, current_tables, daily_load as load_batch,
     table_counts,
@@ -238,8 +239,36 @@ def quality_exceptions(spark: SparkSession, d: str) -> DataFrame:
     return wh.read(AUDIT, EXCEPTIONS)
 
 
+LABEL_RESPONSE_VALUES_SQL = """
+with r as (select *, case when json_valid(response) then response end j from sentiment_responses)
+select response_id, note_kind, json_extract_string(j, '$.categories[0].sentiment') overall,
+       json_extract_string(j, '$.categories[1].sentiment') aspect_1, json_extract_string(j, '$.categories[2].sentiment') aspect_2,
+       json_extract_string(j, '$.categories[3].sentiment') aspect_3, json_extract_string(j, '$.categories[4].sentiment') aspect_4,
+       json_extract_string(j, '$.error.code') error_code
+from r
+"""
+
+
+def label_response_values(spark: SparkSession, d: str) -> DataFrame:
+    """The labels and the error code of every stored answer of the labelling
+    model, a column each. Answers that are cut off or lack a label have NULLs
+    there, so they can be found and asked for again."""
+    answers = read_table(spark, d, "sentiment_responses").withColumn("__json", json_document(F.col("response")))
+    labels = ["overall", "aspect_1", "aspect_2", "aspect_3", "aspect_4"]
+    return answers.select("response_id", "note_kind", *[
+        text_at(F.col("__json"), f"$.categories[{i}].sentiment").alias(name) for i, name in enumerate(labels)],
+        text_at(F.col("__json"), "$.error.code").alias("error_code"))
+
+
 # Landing area -----------------------------------------------------------------
 
+def append_feed_history(spark: SparkSession, d: str) -> DataFrame:
+    """Appends every daily run's feed rows to lasting history tables and
+    reports, by run and feed, the rows added and stored."""
+    changes = _changes(spark, d)
+    return history.appended_rows(changes, history.append_runs(new_work_dir(spark, "history"), changes, read_feeds(spark, d)))
+
+
 def file_listing(spark: SparkSession, d: str) -> DataFrame:
     return landing.file_listing(_changes(spark, d))
 

@@ -10,9 +10,10 @@ import pytest
 
 from dockyard import jobs
 from dockyard.plans import duckdb_sql as S
+from dockyard.plans import history
 
 TABLES = ("daily_delivery_report", "customer_service_report", "vehicle_usage_report",
-          "warehouse_inventory_report", "landed_files")
+          "warehouse_inventory_report", "landed_files", "sentiment_responses")
 
 CASES = {
     "delivery_kpis_by_country_month": (jobs.delivery_kpis_by_country_month,
@@ -52,6 +53,8 @@ CASES = {
     "merge_upsert": (jobs.merge_upsert, S.MERGE_UPSERT_SQL),
     "merge_schema_evolution": (jobs.merge_schema_evolution, S.MERGE_SCHEMA_EVOLUTION_SQL),
     "feed_quality_by_run": (jobs.feed_quality_by_run, S.FEED_QUALITY_BY_RUN_SQL),
+    "append_feed_history": (jobs.append_feed_history, history.APPENDED_ROWS_SQL),
+    "label_response_values": (jobs.label_response_values, jobs.LABEL_RESPONSE_VALUES_SQL),
     "order_fulfilment": (jobs.order_fulfilment, S.ORDER_FULFILMENT_SQL),
     "delivery_flow_calendar": (jobs.delivery_flow_calendar, S.DELIVERY_FLOW_CALENDAR_SQL),
     "daily_stock_snapshot": (jobs.daily_stock_snapshot, S.DAILY_STOCK_SNAPSHOT_SQL),
