@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from dockyard.functions.calendar import dim_date as calendar_table
 from dockyard.operators import quality
-from dockyard.operators.incremental import merge_upsert as merge_rows
 from dockyard.operators.sentiment import load_lexicon
 from dockyard.functions import strip_quotes
 from dockyard.functions.json_paths import json_document, text_at
@@ -28,7 +27,7 @@ from dockyard.operators import learned_sentiment as learned
 from dockyard.operators.sentiment import DRIVER_NOTE_ASPECTS, INVENTORY_NOTE_ASPECTS
 from dockyard.plans import approx, audits, history, planning, reports, staging
 from dockyard.plans.daily import (
-    AUDIT, EXCEPTIONS, MART, RAW, STG, Warehouse, create_raw_tables as create_raw, current_tables, daily_load as load_batch,
+    AUDIT, EXCEPTIONS, RAW, Warehouse, create_raw_tables as create_raw, daily_load as load_batch,
     table_counts,
 )
 from dockyard.schemas import (
@@ -36,6 +35,7 @@ from dockyard.schemas import (
 )
 from dockyard.session import new_work_dir, state_root
 from dockyard.sources import landing
+from dockyard.sources.run_table import RunTable
 from dockyard.sources.tables import read_feeds, read_table
 
 # Split date of the merge examples: rows before it form the stored table,
@@ -327,7 +327,7 @@ def daily_load(spark: SparkSession, d: str) -> DataFrame:
     wh, outcome = first_load(spark, d)
     if isinstance(outcome, Exception):
         raise outcome
-    return table_counts(spark, outcome.rows)
+    return table_counts(wh)
 
 
 def delivery_kpis_by_country_month(spark: SparkSession, d: str) -> DataFrame:
@@ -335,7 +335,7 @@ def delivery_kpis_by_country_month(spark: SparkSession, d: str) -> DataFrame:
     the first load leaves them. Both are written before the dimension
     checks, so they are readable even when those checks stop the load."""
     wh, outcome = first_load(spark, d)
-    fact, customers = wh.read(MART, "fact_delivery"), wh.read(MART, "dim_customer")
+    fact, customers = wh.table("fact_delivery"), wh.table("dim_customer")
     if fact is None or customers is None:
         raise outcome if isinstance(outcome, Exception) else RuntimeError("warehouse tables missing")
     return reports.delivery_kpis_by_country_month(fact, customers)
@@ -347,7 +347,7 @@ def raw_check_suite(spark: SparkSession, d: str) -> DataFrame:
     wh, _ = first_load(spark, d)
     tables: dict[str, DataFrame] = dict(read_feeds(spark, d))
     for t in ("dim_customer", "dim_product"):
-        df = wh.read(MART, t)
+        df = wh.table(t)
         if df is not None:
             tables[t] = df
     return quality.run_checks(tables, quality.ALL_CHECKS)
@@ -370,17 +370,14 @@ def create_raw_tables(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _merge_example(spark: SparkSession, d: str, drop_target=(), drop_source=()) -> DataFrame:
-    wh = Warehouse(spark, new_work_dir(spark, "merge"))
     # Each side keeps the latest state within its own rows, so a delivery
     # reported on both sides of the split is an update.
     delivery = _delivery(spark, d)
     before = F.coalesce(F.col("report_date") < F.lit(MERGE_SPLIT), F.lit(False))
-    wh.write(MART, "fact_delivery", staging.stg_delivery(delivery.where(before)).drop(*drop_target), 1)
-    wh.write(STG, "stg_delivery", staging.stg_delivery(delivery.where(~before)).drop(*drop_source), 1)
-    source = wh.read(STG, "stg_delivery")
-    stored = wh.read(MART, "fact_delivery")
-    wh.write(MART, "fact_delivery", merge_rows(stored, source, "delivery_id"), 2)
-    return wh.read(MART, "fact_delivery")
+    table = RunTable(spark, new_work_dir(spark, "merge"))
+    for run, (rows, lacking) in enumerate([(delivery.where(before), drop_target), (delivery.where(~before), drop_source)]):
+        table.merge(staging.stg_delivery(rows).drop(*lacking).withColumn("run", F.lit(run)), "delivery_id")
+    return table.current("delivery_id").drop("run")
 
 
 def merge_upsert(spark: SparkSession, d: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,6 +130,49 @@ def run_checks(tables: dict[str, DataFrame], checks=ALL_CHECKS) -> DataFrame:
     return out
 
 
+def checks_by_run(tables: dict[str, DataFrame], checks, runs: DataFrame, run: str = "run") -> DataFrame:
+    """Report of the row checks for every run of ``runs``: the columns of a
+    report and the run. Runs without rows have no violations."""
+    report = None
+    for name, df in tables.items():
+        own = [c for c in checks if c.table == name]
+        counts = df.groupBy(run).agg(*[F.count_if(c.failing()).alias(f"c{i}") for i, c in enumerate(own)])
+        results = F.array(*[F.struct(
+            F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"), F.lit(c.name).alias("check_name"),
+            F.lit(c.severity).alias("severity"), F.coalesce(f"c{i}", F.lit(0)).cast("bigint").alias("violations"))
+            for i, c in enumerate(own)])
+        part = runs.join(counts, run, "left").select(F.inline(results), run)
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
+def merged_checks_by_run(name: str, rows: DataFrame, key: str, checks, runs: DataFrame, run: str = "run") -> DataFrame:
+    """Report of the checks of a merged table as it stood after each run of
+    ``runs``. ``rows`` has the rows that every run wrote to it.
+
+    A row counts from its run until another run replaces its key. Keys are
+    unique unless a run wrote one twice.
+    """
+    own = [c for c in checks if c.table == name]
+    order = Window.partitionBy(key).orderBy(run)
+    until = F.when(F.col(key).isNotNull(), F.min(run).over(order.rangeBetween(1, Window.unboundedFollowing)))
+    twice = F.col(key).isNotNull() & (F.count("*").over(Window.partitionBy(key, run)) > 1) & (
+        F.row_number().over(Window.partitionBy(key, run).orderBy(key)) == 1)
+    flags = [(twice if c.name == "unique" else c.failing()).cast("int").alias(f"c{i}") for i, c in enumerate(own)]
+    spans = rows.select(F.col(run).alias("at"), until.alias("until"), *flags)
+    names = [f"c{i}" for i in range(len(own))]
+    changes = spans.select("at", *names).unionByName(
+        spans.where("until is not null").select(F.col("until").alias("at"), *[(-F.col(n)).alias(n) for n in names]))
+    changes = changes.unionByName(runs.select(F.col(run).alias("at"), *[F.lit(0).alias(n) for n in names]))
+    per_run = changes.groupBy("at").agg(*[F.sum(n).alias(n) for n in names])
+    so_far = Window.orderBy("at")
+    results = F.array(*[F.struct(
+        F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"), F.lit(c.name).alias("check_name"),
+        F.lit(c.severity).alias("severity"), F.col(n).cast("bigint").alias("violations")) for c, n in zip(own, names)])
+    return (per_run.select(F.col("at").alias(run), *[F.sum(n).over(so_far).alias(n) for n in names])
+            .join(runs, run, "left_semi").select(F.inline(results), run))
+
+
 def enforce(report_rows) -> None:
     """Raise ``CheckFailed`` when an error-level check has violations."""
     bad = [(r["table_name"], r["column_name"], r["check_name"], r["violations"])
@@ -138,19 +181,20 @@ def enforce(report_rows) -> None:
         raise CheckFailed(bad)
 
 
-def exceptions(tables: dict[str, DataFrame], checks=RAW_CHECKS, severity: str = WARN) -> DataFrame:
-    """Every row failing a row-level check of the given severity: table,
-    column, check, the row's source file and the failing value as text
-    (NULL for not_null)."""
+def exceptions(tables: dict[str, DataFrame], checks=RAW_CHECKS, severity: str | None = WARN,
+               also: tuple[str, ...] = ()) -> DataFrame:
+    """Every row failing a row-level check of the given severity, or of any:
+    table, column, check, the row's source file, the failing value as text
+    (NULL for not_null), and the columns named in ``also``."""
     parts = []
     for c in checks:
-        if c.severity != severity or c.name == "unique" or c.table not in tables:
+        if severity not in (None, c.severity) or c.name == "unique" or c.table not in tables:
             continue
         df = tables[c.table]
         value = F.lit(None).cast("string") if c.name == "not_null" else F.col(c.column).cast("string")
         parts.append(df.where(c.failing()).select(
             F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
-            F.lit(c.name).alias("check_name"), F.col("source_file"), value.alias("value")))
+            F.lit(c.name).alias("check_name"), F.col("source_file"), value.alias("value"), *also))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -94,7 +94,7 @@ def feed_quality_by_run(changes: DataFrame, feed_rows: dict[str, DataFrame], che
 
 
 def exceptions_by_run(changes: DataFrame, feed_rows: dict[str, DataFrame]) -> DataFrame:
-    """Rows that fail a warn-level check, with the daily run that loads them."""
+    """Rows that fail a check, with the daily run that loads them."""
     runs = run_files(changes).select(F.col("relative_path").alias("source_file"), F.col("feed").alias("table_name"), "run_date")
-    return exceptions(feed_rows).join(runs, ["table_name", "source_file"]).select(
+    return exceptions(feed_rows, severity=None).join(runs, ["table_name", "source_file"]).select(
         "run_date", "table_name", "column_name", "check_name", "source_file", "value")

@@ -1,102 +1,46 @@
-"""Applying many daily runs in one pass (catch-up after downtime, or a
-replay of history).
-
-Applying runs one after another costs a full set of jobs and table writes
-per run. Here the state the tables reach after every run is derived
-set-wise instead, with the same result as sequential application:
-
-* Type-1 tables: the high-water mark before run r is the running maximum of
-  the staged dates of earlier runs (merges never lower a table's maximum),
-  so a row is kept when its run is the table's first or its date beats that
-  mark. The final row of a key is its kept row from the latest run; NULL
-  keys never match, so each kept NULL-key row stays.
+"""Applying daily runs, one or many, in one pass.
+
+Each run's update is its own set of rows in the warehouse tables. What it
+holds depends on the state that earlier runs left. That state is derived
+set-wise for all runs at once, with the same result as one run after another:
+
+* Type-1 tables: the high-water mark before run r is the largest date of
+  earlier runs (merges never lower a table's maximum), so a row is kept when
+  its run is the table's first or its date beats that mark.
 * Lookups into tables "as merged so far" (a ticket's customer from the
   delivery fact, an inventory row's product by name) are as-of lookups over
   the run number: a window per lookup key over the versions and the
   distinct (key, run) pairs asked for, then an equi-join back to the rows.
-* Type-2 history depends on each vehicle's open version between runs, so
-  each vehicle's runs are folded in order by a grouped pandas function; a
-  vehicle contributes at most one row per day.
-
-Runs are numbered 1..n within the batch; the table state before the batch
-(if any) takes part as run 0.
+* Type-2 history depends on each vehicle's open version between runs, so each
+  vehicle's rows are folded in order, inside the JVM; a vehicle contributes at
+  most one row per day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from dockyard.operators.dedup import latest_per_key
 from dockyard.schemas import MAX_DATE, MIN_DATE
 
-RUN = "__run"
-
-# One row per run is broadcast; a batch may hold at most this many runs.
-MAX_RUNS_PER_BATCH = 100_000
-
-
-def run_marks(staged: DataFrame, existing: DataFrame | None,
-              date_col: str = "cdc_datetime") -> DataFrame:
-    """(run, mark): the table's largest date before each run."""
-    per_run = staged.groupBy(RUN).agg(F.max(date_col).alias("__m"))
-    if existing is not None:
-        per_run = per_run.unionByName(existing.agg(F.max(date_col).alias("__m")).select(
-            F.lit(0).alias(RUN), "__m"))
-    before = Window.orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1)
-    return per_run.select(RUN, F.coalesce(F.max("__m").over(before), F.lit(MIN_DATE)).alias("__mark"))
+RUN = "run"
 
 
-def kept_rows(staged: DataFrame, existing: DataFrame | None,
-              date_col: str = "cdc_datetime") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(rows each run applies, dropped rows per run, the flagged rows both
-    are read from).
+def flag_kept(staged: DataFrame, mark: dt.date | None, date_col: str = "cdc_datetime") -> DataFrame:
+    """``staged`` with ``__keep``: whether the run applies the row.
 
-    With no existing table the first run stores all its rows; every later
-    run keeps rows strictly newer than its mark. The flagged rows are
-    persisted (memory, then disk) because the table write, the dropped
-    counts and the lookups all read them; the caller unpersists them.
+    ``mark`` is the table's largest date before these runs; None tells that the
+    table has no run yet. The table's first run stores all its rows; every other
+    run keeps rows strictly newer than the largest date of the runs before it.
     """
-    marks = run_marks(staged, existing, date_col)
-    first = F.lit(False) if existing is not None else (F.col(RUN) == F.lit(1))
-    keep = first | F.coalesce(F.col(date_col) > F.col("__mark"), F.lit(False))
-    flagged = staged.join(marks, RUN).withColumn("__keep", keep).drop("__mark").persist()
-    kept = flagged.where("__keep").drop("__keep")
-    dropped = flagged.where(~F.col("__keep")).groupBy(RUN).agg(F.count(F.lit(1)).alias("dropped"))
-    return kept, dropped, flagged
-
-
-def final_state(kept: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
-    """Table after the last run: per non-NULL key the row of the latest run;
-    every NULL-key row. Columns follow the existing table, new ones last."""
-    cols = [c for c in kept.columns if c != RUN]
-    rows = kept
-    if existing is not None:
-        rows = existing.withColumn(RUN, F.lit(0)).unionByName(kept, allowMissingColumns=True)
-        cols = list(existing.columns) + [c for c in cols if c not in existing.columns]
-    keyed = latest_per_key(rows.where(F.col(key).isNotNull()), [key], [RUN], tiebreak_all=False)
-    nulls = rows.where(F.col(key).isNull())
-    return keyed.unionByName(nulls).select(*cols)
-
-
-def catch_up_type1(staged: DataFrame, existing: DataFrame | None, key: str,
-                   date_col: str = "cdc_datetime") -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """(final table, kept rows with their run, dropped rows per run, the
-    persisted rows they derive from)."""
-    kept, dropped, flagged = kept_rows(staged, existing, date_col)
-    return final_state(kept, existing, key), kept, dropped, flagged
-
-
-def with_versions_before(existing: DataFrame | None, kept: DataFrame) -> DataFrame:
-    """Versions of a table by run: the existing rows as run 0, then each
-    run's kept rows."""
-    if existing is None:
-        return kept
-    return existing.withColumn(RUN, F.lit(0)).unionByName(kept, allowMissingColumns=True)
+    before = Window.orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1)
+    marks = staged.groupBy(RUN).agg(F.max(date_col).alias("__m")).select(
+        RUN, F.greatest(F.max("__m").over(before), F.lit(mark or MIN_DATE)).alias("__mark"))
+    newer = F.coalesce(F.col(date_col) > F.col("__mark"), F.lit(False))
+    return staged.join(marks, RUN).withColumn("__keep", newer).drop("__mark")
 
 
 def _asof_values(rows: DataFrame, versions: DataFrame, key: str, running) -> DataFrame:
@@ -138,72 +82,61 @@ def product_asof(rows: DataFrame, product_versions: DataFrame) -> DataFrame:
 
 # Type-2 history -------------------------------------------------------------
 
-def _scd2_fold(tracked: Sequence[str], version_key: str, date_col: str, columns: Sequence[str]):
-    """Per natural key: apply its runs in order, starting from its open
-    version (run 0 rows), as a sequence of daily SCD2 steps."""
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
-        open_row = next((r for r in records if r[RUN] == 0 and r["valid_to"] == MAX_DATE), None)
-        by_run: dict[int, list[dict]] = {}
-        for r in records:
-            if r[RUN] != 0:
-                by_run.setdefault(int(r[RUN]), []).append(r)
-        emitted: dict = {}
-        dropped: dict[int, int] = {}
-        for run in sorted(by_run):
-            rows = by_run[run]
-            if open_row is not None:
-                fresh = [r for r in rows if r[date_col] is not None and r[date_col] > open_row[date_col]]
-            else:
-                fresh = [r for r in rows if r[date_col] is not None]
-            dropped[run] = dropped.get(run, 0) + len(rows) - len(fresh)
-            if not fresh:
-                continue
-            cand = ([open_row] if open_row is not None else []) + sorted(fresh, key=lambda r: r[date_col])
-            remaining = [cand[0]]
-            for prev, cur in zip(cand, cand[1:]):
-                if any(cur[c] != prev[c] for c in tracked):
-                    remaining.append(cur)
-            for i, row in enumerate(remaining):
-                row = dict(row)
-                row["valid_from"] = row[date_col]
-                row["valid_to"] = remaining[i + 1][date_col] if i + 1 < len(remaining) else MAX_DATE
-                emitted[row[version_key]] = row
-                remaining[i] = row
-            open_row = remaining[-1]
-        out = [dict({c: r.get(c) for c in columns}, __kind="row", __dropped=None, **{RUN: None})
-               for r in emitted.values()]
-        out += [dict({c: None for c in columns}, __kind="dropped", __dropped=n, **{RUN: run})
-                for run, n in dropped.items()]
-        if not out:
-            return pd.DataFrame(columns=[*columns, "__kind", "__dropped", RUN])
-        return pd.DataFrame(out, columns=[*columns, "__kind", "__dropped", RUN])
-    return fold
-
-
-def catch_up_scd2(staged: DataFrame, existing: DataFrame | None, natural_key: str,
-                  version_key: str, date_col: str = "cdc_datetime") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(final type-2 table, dropped rows per run, the persisted fold output
-    both read; the caller unpersists it)."""
-    columns = [c for c in staged.columns if c != RUN] + ["valid_from", "valid_to"]
-    tracked = [c for c in columns if c not in (version_key, date_col, "valid_from", "valid_to")]
-    rows = staged.withColumn("valid_from", F.lit(None).cast("date")).withColumn(
-        "valid_to", F.lit(None).cast("date"))
-    if existing is not None:
-        touched = staged.select(natural_key).distinct()
-        opens = (existing.where(F.col("valid_to") == F.lit(MAX_DATE))
-                 .join(touched, natural_key, "left_semi").withColumn(RUN, F.lit(0)))
-        rows = rows.unionByName(opens.select(*rows.columns))
-    out_schema = T.StructType(
-        [rows.schema[c] for c in columns]
-        + [T.StructField("__kind", T.StringType()), T.StructField("__dropped", T.LongType()),
-           T.StructField(RUN, T.IntegerType())])
-    folded = rows.groupBy(natural_key).applyInPandas(
-        _scd2_fold(tracked, version_key, date_col, columns), out_schema).persist()
-    emitted = folded.where(F.col("__kind") == "row").select(*columns)
-    dropped = (folded.where(F.col("__kind") == "dropped").groupBy(RUN)
-               .agg(F.sum("__dropped").alias("dropped")))
-    if existing is None:
-        return emitted, dropped, folded
-    untouched = existing.join(emitted.select(version_key), version_key, "left_anti")
-    return untouched.unionByName(emitted).select(*existing.columns), dropped, folded
+_STALE, _SAME, _NEW = 0, 1, 2
+
+
+def fold_versions(staged: DataFrame, opened: DataFrame | None, natural_key: str, tracked: Sequence[str],
+                  date_col: str) -> DataFrame:
+    """``staged`` with ``__found``: whether the row starts a new version (2),
+    repeats the open one (1) or is not newer than it (0).
+
+    The rows of a key are taken by run and date, starting from its open
+    version in ``opened``. A key has a row per day at most, so its list is short.
+    """
+    rest = [c for c in staged.columns if c not in (natural_key, RUN, date_col)]
+    row = F.struct(RUN, date_col, *rest)
+    grouped = staged.groupBy(natural_key).agg(F.sort_array(F.collect_list(row)).alias("__rows"))
+    values = F.struct(*tracked).alias("values")
+    kind = f"struct<date: date, values: {staged.select(values).schema['values'].dataType.simpleString()}, found: array<int>>"
+    if opened is None:
+        grouped = grouped.withColumn("__open", F.lit(None).cast(kind))
+    else:
+        start = F.struct(F.col(date_col).alias("date"), values, F.lit(None).alias("found")).cast(kind).alias("__open")
+        grouped = grouped.join(opened.select(natural_key, start), natural_key, "left")
+
+    def step(s, r):
+        stale = r[date_col].isNull() | F.coalesce(r[date_col] <= s["date"], F.lit(False))
+        now = F.struct(*[r[c].alias(c) for c in tracked])
+        same = s["date"].isNotNull() & now.eqNullSafe(s["values"])
+        new = ~stale & ~same
+        return F.struct(F.when(new, r[date_col]).otherwise(s["date"]).alias("date"),
+                        F.when(new, now).otherwise(s["values"]).alias("values"),
+                        F.concat(s["found"], F.array(F.when(stale, _STALE).when(same, _SAME).otherwise(_NEW)))
+                        .alias("found")).cast(kind)
+
+    begin = F.struct(F.col("__open.date").alias("date"), F.col("__open.values").alias("values"),
+                     F.array().cast("array<int>").alias("found")).cast(kind)
+    found = F.aggregate("__rows", begin, step)["found"]
+    pairs = F.explode(F.arrays_zip(F.col("__rows").alias("row"), found.alias("found")))
+    return grouped.select(natural_key, pairs.alias("p")).select(
+        natural_key, "p.row.*", F.col("p.found").alias("__found")).select(*staged.columns, "__found")
+
+
+def version_updates(found: DataFrame, opened: DataFrame | None, natural_key: str, date_col: str) -> DataFrame:
+    """Rows that each run writes to a type-2 table: its new versions, and
+    earlier ones that they end. ``found`` comes from ``fold_versions``."""
+    new = found.where(F.col("__found") == _NEW).drop("__found").withColumn("__new", F.lit(True))
+    if opened is not None:
+        touched = new.select(natural_key).distinct()
+        new = new.unionByName(opened.join(touched, natural_key, "left_semi").select(*found.drop("__found").columns)
+                              .withColumn("__new", F.lit(False)))
+    w = Window.partitionBy(natural_key).orderBy(date_col)
+    ended = new.withColumn("__next", F.lead(F.struct(F.col(RUN).alias("run"), F.col(date_col).alias("date"))).over(w))
+    same_run = F.coalesce(F.col("__next.run") == F.col(RUN), F.lit(False))
+    own = F.when(F.col("__new"), F.struct(F.col(RUN).alias("at"), F.when(same_run, F.col("__next.date"))
+                                          .otherwise(F.lit(MAX_DATE)).alias("valid_to")))
+    later = F.when(F.col("__next").isNotNull() & ~(same_run & F.col("__new")),
+                   F.struct(F.col("__next.run").alias("at"), F.col("__next.date").alias("valid_to")))
+    columns = [c for c in found.columns if c not in (RUN, "__found")]
+    return (ended.withColumn("__write", F.explode(F.filter(F.array(own, later), lambda x: x.isNotNull())))
+            .select(*columns, F.col(date_col).alias("valid_from"), "__write.valid_to", F.col("__write.at").alias(RUN)))

@@ -2,23 +2,28 @@
 staging, five dimensions, the calendar and three facts.
 
 Storage
-    Parquet has no in-place MERGE, and a job must not overwrite the folder it
-    reads. Every table is therefore versioned: run ``n`` writes
-    ``<root>/<namespace>/<table>/run=<n>`` and reads the newest complete
-    version below ``n``. A retried run overwrites only its own folders, so a
-    failure at any point leaves the previous state readable and the redo
-    replaces its partial output. A run is committed by writing its entry in
-    ``<root>/_runs`` after every table and check succeeded.
+    Feeds and warehouse tables have one partition per run
+    (``sources.run_table``). A run appends the rows it changes, and the current
+    table is the newest row of every key, so a small run writes little however
+    large the table is. A run is committed by its entry in ``<root>/_runs``
+    after all its tables and checks succeeded. Readers pass over runs that are
+    not committed, and a retried run replaces its own partitions. Tables that
+    are replaced as a whole, such as the calendar, have a version per run.
 
 Order within a run
     raw tables, raw checks, staging, dimensions and ``fact_delivery``,
     dimension checks, then ``fact_customer_service`` and
     ``fact_warehouse_inventory``, which read the merged tables. Independent
     tables of a phase are written concurrently.
+
+Several pending runs go through these steps together (``plans.catchup``). Each
+still has its own partition in every table, its own check report and its own
+entry, as if it had run on its day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,23 +34,24 @@ from pyspark.sql import functions as F
 
 from dockyard.functions.calendar import dim_date
 from dockyard.operators import quality
-from dockyard.operators.incremental import DuplicateKeyError, merge_upsert, newer_than_mark
-from dockyard.operators.scd2 import scd2_apply
 from dockyard.operators.sentiment import Lexicon
 from dockyard.plans import catchup as C
 from dockyard.plans import staging, warehouse
-from dockyard.schemas import FEEDS, TABLE_KEYS, WAREHOUSE_TABLES, feed_columns, feed_schema
+from dockyard.schemas import FEEDS, MAX_DATE, MIN_DATE, TABLE_KEYS, WAREHOUSE_TABLES, feed_columns, feed_schema
 from dockyard.sources import fs
+from dockyard.sources.run_table import RunTable
 
+FEED = "feeds"
 RAW = "raw"
 STG = "stg"
 MART = "mart"
 AUDIT = "audit"
 
-# Tables of the audit namespace, one version per run.
+# Tables of the audit namespace, one partition per run.
 RAW_CHECK_REPORT = "raw_check_report"
 DIMENSION_CHECK_REPORT = "dimension_check_report"
 EXCEPTIONS = "exceptions"
+CALENDAR = "dim_date"
 
 # Stops used to exercise recovery: the run raises after the named step.
 STOP_AFTER_RAW = "raw"
@@ -62,7 +68,7 @@ def _vname(run: int) -> str:
 
 
 class Warehouse:
-    """Versioned parquet tables under one root folder, plus the run ledger."""
+    """Tables under one root folder, by run or by version, and the run ledger."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -100,6 +106,29 @@ class Warehouse:
         observed.write.mode("overwrite").parquet(self.version_path(namespace, table, run))
         return int(obs.get["rows"])
 
+    # Tables by run ----------------------------------------------------
+    def by_run(self, namespace: str, table: str) -> RunTable:
+        return RunTable(self.spark, self.table_dir(namespace, table))
+
+    def table(self, name: str, before: int | None = None) -> DataFrame | None:
+        """A warehouse table as the last run left it, or as it stood before run ``before``."""
+        if name == CALENDAR:
+            return self.read(MART, name, before)
+        rows = self.by_run(MART, name).current(TABLE_KEYS[name], before)
+        return None if rows is None else rows.drop(C.RUN)
+
+    def raw_table(self, feed: str, run: int) -> DataFrame:
+        """The feed's rows of one run."""
+        return self.by_run(FEED, feed).rows().where(F.col(C.RUN) == run).drop(C.RUN)
+
+    def compact(self) -> None:
+        """Bounds what readers of the merged tables go through, by storing
+        their current rows. Worth doing every few dozen runs."""
+        last = self.committed_runs()[-1]
+        for name, key in TABLE_KEYS.items():
+            if name != CALENDAR:
+                self.by_run(MART, name).compact(key, last)
+
     # Run ledger -------------------------------------------------------
     # One file per commit, holding the runs it committed:
     # ``_runs/commit=<last run>.json``.
@@ -117,9 +146,6 @@ class Warehouse:
     def committed_runs(self) -> list[int]:
         return sorted(self._ledger())
 
-    def commit(self, run: int, info: Mapping) -> None:
-        self.commit_many([dict(info, run=run)])
-
     def commit_many(self, infos: list[Mapping]) -> None:
         """Record several runs atomically (one file, written then renamed)."""
         last = max(int(i["run"]) for i in infos)
@@ -151,11 +177,18 @@ class Warehouse:
 
 @dataclass
 class RunResult:
-    run: int
-    rows: dict[str, int] = field(default_factory=dict)
-    dropped: dict[str, int] = field(default_factory=dict)
-    raw_rows: dict[str, int] = field(default_factory=dict)
-    checks: list[dict] = field(default_factory=list)
+    """What a batch of runs did. ``runs`` are those that may be committed;
+    ``failed`` tells why the next one may not."""
+    runs: list[int]
+    dropped: dict[int, dict[str, int]] = field(default_factory=dict)
+    marks: dict[str, dt.date] = field(default_factory=dict)
+    failed: quality.CheckFailed | None = None
+
+    def entries(self) -> list[dict]:
+        """Ledger entries of the runs: the staged rows that each table's
+        high-water mark dropped, and the tables' marks after the last run."""
+        return [{"run": run, "dropped": self.dropped[run], **({"marks": self.marks} if run == self.runs[-1] else {})}
+                for run in self.runs]
 
 
 def create_raw_tables(wh: Warehouse, replace: tuple[str, ...] = ("warehouse_inventory_report",),
@@ -182,165 +215,178 @@ def _map_parallel(fns: dict[str, Callable[[], object]], parallel: bool) -> dict[
         return {k: f.result() for k, f in futures.items()}
 
 
-def _increment_stats(staged: DataFrame, target: DataFrame | None, key: str) -> tuple[int, int]:
-    """(rows dropped by the high-water mark, largest count of one kept
-    non-NULL key) in a single aggregation."""
-    keep = newer_than_mark(staged, target)
-    per_key = (staged.withColumn("__keep", keep).groupBy(key)
-               .agg(F.count_if(F.col("__keep")).alias("k"), F.count_if(~F.col("__keep")).alias("d")))
-    row = per_key.agg(F.sum("d").alias("dropped"),
-                      F.max(F.when(F.col(key).isNotNull(), F.col("k"))).alias("maxk")).collect()[0]
-    return int(row["dropped"] or 0), int(row["maxk"] or 0)
-
-
-def _update_type1(wh: Warehouse, run: int, table: str, staged: DataFrame) -> tuple[int, int]:
-    """Store the first run's rows or merge later ones; returns (rows, dropped).
-
-    The staged batch is persisted while its statistics and the merge read
-    it, so the deduplication runs once.
-    """
-    key = TABLE_KEYS[table]
-    target = wh.read(MART, table, before=run)
-    if target is None:
-        return wh.write(MART, table, staged, run), 0
-    staged = staged.persist()
-    try:
-        dropped, maxk = _increment_stats(staged, target, key)
-        if maxk > 1:
-            raise DuplicateKeyError(f"{table}: duplicate merge key in incoming rows")
-        kept = staged.where(newer_than_mark(staged, target))
-        return wh.write(MART, table, merge_upsert(target, kept, key, check_unique=False), run), dropped
-    finally:
-        staged.unpersist()
-
-
-def _update_vehicle(wh: Warehouse, run: int, staged: DataFrame) -> tuple[int, int]:
-    table = "dim_vehicle"
-    target = wh.read(MART, table, before=run)
-    versions = scd2_apply(staged, target, "vehicle_natural_key", "vehicle_id")
-    if target is None:
-        return wh.write(MART, table, versions, run), 0
-    open_dates = (target.where(F.col("valid_to") == F.lit(F.to_date(F.lit("9999-01-01"))))
-                  .select("vehicle_natural_key", F.col("cdc_datetime").alias("__open")))
-    dropped = (staged.join(open_dates, "vehicle_natural_key", "left")
-               .where(F.col("cdc_datetime").isNull()
-                      | (F.col("__open").isNotNull() & (F.col("cdc_datetime") <= F.col("__open"))))
-               .count())
-    return wh.write(MART, table, merge_upsert(target, versions, "vehicle_id"), run), dropped
-
-
-def _check(wh: Warehouse, run: int, name: str, tables: Mapping[str, DataFrame], checks) -> list[dict]:
-    """Store the report of a run's checks as table ``name``, then raise on an
-    error-level violation, so that a stopped run leaves its report too."""
-    wh.write(AUDIT, name, quality.run_checks(dict(tables), checks).coalesce(1), run)
-    report = wh.spark.read.parquet(wh.version_path(AUDIT, name, run)).collect()
-    quality.enforce(report)
-    return [r.asDict() for r in report]
+def _stop_at_failure(result: RunResult, report: DataFrame) -> None:
+    """Keeps only the runs before the first with an error-level violation."""
+    bad = report.where((F.col("severity") == quality.ERROR) & (F.col("violations") > 0))
+    failures = [r for r in bad.orderBy(C.RUN).collect() if r[C.RUN] in result.runs]
+    if failures:
+        first = failures[0][C.RUN]
+        result.runs = [r for r in result.runs if r < first]
+        result.failed = quality.CheckFailed(
+            [(r["table_name"], r["column_name"], r["check_name"], r["violations"]) for r in failures if r[C.RUN] == first])
 
 
 def check_history(wh: Warehouse) -> DataFrame:
-    """Stored check reports of every run, stopped ones included: run and the
-    columns of a check report."""
-    reports = [wh.spark.read.parquet(wh.table_dir(AUDIT, name)) for name in (RAW_CHECK_REPORT, DIMENSION_CHECK_REPORT)
-               if wh.latest_version(AUDIT, name) is not None]
+    """Check reports of every run, stopped ones included: the columns of a check report and run."""
+    found = [wh.by_run(AUDIT, name).rows() for name in (RAW_CHECK_REPORT, DIMENSION_CHECK_REPORT)]
+    reports = [r for r in found if r is not None]
     if not reports:
-        return wh.spark.createDataFrame([], quality.REPORT_SCHEMA).withColumn("run", F.lit(0))
+        return wh.spark.createDataFrame([], quality.REPORT_SCHEMA).withColumn(C.RUN, F.lit(0))
     return reports[0] if len(reports) == 1 else reports[0].unionByName(reports[1])
 
 
-def run_batch(wh: Warehouse, run: int, batch: Mapping[str, DataFrame], lex: Lexicon,
-              parallel: bool = True, stop_after: str | None = None) -> RunResult:
-    """Apply one batch as run number ``run``. Raises ``quality.CheckFailed``
-    on an error-level violation (raw checks stop before staging; dimension
-    checks stop before the last two facts)."""
-    spark = wh.spark
-    result = RunResult(run)
-    create_raw_tables(wh, replace=())
-
-    # Raw tables are replaced by the batch, then read back: the rest of the
-    # run starts from the stored rows, not from the source plan.
-    def write_raw(f):
-        cols = feed_columns(f) + ["source_file"]
-        return wh.write(RAW, f, batch[f].select(*cols), run)
-    result.raw_rows = _map_parallel({f: (lambda f=f: write_raw(f)) for f in FEEDS}, parallel)
+def apply_runs(wh: Warehouse, runs: list[int], batch: Mapping[str, DataFrame], lex: Lexicon, parallel: bool = True,
+               stop_after: str | None = None, enforce_dimensions: bool = True) -> RunResult:
+    """Applies the runs numbered ``runs`` in this order; ``batch`` rows carry
+    their run. The caller commits the runs of the result.
+
+    An error-level violation stops its run and all after it: of the raw
+    checks before staging, of the dimension checks before the last two facts.
+    """
+    spark, first = wh.spark, runs[0]
+    result = RunResult(list(runs))
+    numbers = spark.createDataFrame([(r,) for r in runs], f"{C.RUN} int")
+    committed = wh.run_infos()
+    opening = None if committed else first  # the run that finds empty tables
+    marks = {} if opening else {t: dt.date.fromisoformat(m) for t, m in
+                                next(i["marks"] for i in reversed(committed) if "marks" in i).items()}
+
+    def of_runs(namespace: str, table: str) -> DataFrame:
+        """Stored rows of the runs still going on."""
+        return wh.by_run(namespace, table).rows(first, result.runs[-1])
+
+    # The rest of a run starts from the stored rows, not from the source plan.
+    def write_feed(f):
+        wh.by_run(FEED, f).put(batch[f].select(*feed_columns(f), "source_file", F.col(C.RUN).cast("int").alias(C.RUN)), runs)
+    _map_parallel({f: (lambda f=f: write_feed(f)) for f in FEEDS}, parallel)
     if stop_after == STOP_AFTER_RAW:
         raise RunStopped("stopped after raw tables")
-    raw = {f: spark.read.parquet(wh.version_path(RAW, f, run)) for f in FEEDS}
-
-    wh.write(AUDIT, EXCEPTIONS, quality.exceptions(raw), run)
-    result.checks = _check(wh, run, RAW_CHECK_REPORT, raw, quality.RAW_CHECKS)
 
+    raw = {f: of_runs(FEED, f) for f in FEEDS}
+    report = wh.by_run(AUDIT, RAW_CHECK_REPORT)
+    _map_parallel({
+        "exceptions": lambda: wh.by_run(AUDIT, EXCEPTIONS).put(quality.exceptions(raw, severity=None, also=(C.RUN,)), runs),
+        "report": lambda: report.put(quality.checks_by_run(raw, quality.RAW_CHECKS, numbers), runs)}, parallel)
+    _stop_at_failure(result, report.rows(first))
+    if not result.runs:
+        return result
+
+    if result.failed:
+        raw = {f: of_runs(FEED, f) for f in FEEDS}
+    by = [C.RUN]
     delivery = raw["daily_delivery_report"]
-    inventory_stg = staging.stg_warehouse_inventory(raw["warehouse_inventory_report"], lex)
+    inventory_stg = staging.stg_warehouse_inventory(raw["warehouse_inventory_report"], lex, by)
+    counts: dict[str, list] = {}
+
+    def type1(table: str, staged: DataFrame):
+        def go():
+            flagged = C.flag_kept(staged, marks.get(table)).withColumn(
+                "__keep", F.col("__keep") | (F.col(C.RUN) == F.lit(opening or 0))).persist()
+            try:
+                wh.by_run(MART, table).put(flagged.where("__keep").drop("__keep"), runs)
+                counts[table] = flagged.groupBy(C.RUN).agg(
+                    F.count_if(~F.col("__keep")).alias("dropped"), F.max("cdc_datetime").alias("mark")).collect()
+            finally:
+                flagged.unpersist()
+        return go
+
+    def vehicle():
+        staged = staging.stg_vehicle(raw["vehicle_usage_report"], delivery, by)
+        tracked = [c for c in staged.columns if c not in (C.RUN, "vehicle_id", "vehicle_natural_key", "cdc_datetime")]
+        versions, opened = wh.by_run(MART, "dim_vehicle"), None
+        if not opening and versions.schema:
+            opened = versions.current("vehicle_id", first).where(F.col("valid_to") == F.lit(MAX_DATE))
+        found = C.fold_versions(staged, opened, "vehicle_natural_key", tracked, "cdc_datetime").persist()
+        try:
+            versions.put(C.version_updates(found, opened, "vehicle_natural_key", "cdc_datetime"), runs)
+            counts["dim_vehicle"] = found.groupBy(C.RUN).agg(
+                F.count_if(F.col("__found") == 0).alias("dropped"), F.max("cdc_datetime").alias("mark")).collect()
+        finally:
+            found.unpersist()
+
     phase1 = {
-        "dim_customer": lambda: _update_type1(wh, run, "dim_customer", staging.stg_customers(delivery)),
-        "dim_product": lambda: _update_type1(wh, run, "dim_product", staging.stg_product(delivery)),
-        "dim_route": lambda: _update_type1(wh, run, "dim_route", staging.stg_route(delivery, lex)),
-        "dim_warehouse_inventory": lambda: _update_type1(
-            wh, run, "dim_warehouse_inventory", warehouse.dim_warehouse_inventory_rows(inventory_stg)),
-        "dim_vehicle": lambda: _update_vehicle(
-            wh, run, staging.stg_vehicle(raw["vehicle_usage_report"], delivery)),
-        "fact_delivery": lambda: _update_type1(wh, run, "fact_delivery", staging.stg_delivery(delivery)),
-        "dim_date": lambda: (wh.write(MART, "dim_date", dim_date(spark), run), 0),
+        "dim_customer": type1("dim_customer", staging.stg_customers(delivery, by)),
+        "dim_product": type1("dim_product", staging.stg_product(delivery, by)),
+        "dim_route": type1("dim_route", staging.stg_route(delivery, lex, by)),
+        "dim_warehouse_inventory": type1(
+            "dim_warehouse_inventory",
+            inventory_stg.select(C.RUN, *warehouse.DIM_WAREHOUSE_INVENTORY_COLUMNS)),
+        "dim_vehicle": vehicle,
+        "fact_delivery": type1("fact_delivery", staging.stg_delivery(delivery, by)),
+        CALENDAR: lambda: wh.write(MART, CALENDAR, dim_date(spark), runs[-1]),
     }
     if stop_after == STOP_AFTER_FIRST_TABLE:
-        first = next(iter(phase1))
-        phase1[first]()
+        next(iter(phase1.values()))()
         raise RunStopped("stopped after the first warehouse table")
-    for name, (rows, dropped) in _map_parallel(phase1, parallel).items():
-        result.rows[name], result.dropped[name] = rows, dropped
-
-    dims = {t: spark.read.parquet(wh.version_path(MART, t, run)) for t in ("dim_customer", "dim_product")}
-    result.checks += _check(wh, run, DIMENSION_CHECK_REPORT, dims, quality.DIMENSION_CHECKS)
-
-    fact_delivery = spark.read.parquet(wh.version_path(MART, "fact_delivery", run))
-    tickets_stg = staging.stg_customer_service(raw["customer_service_report"])
+    _map_parallel(phase1, parallel)
+
+    reports = [quality.merged_checks_by_run(t, wh.by_run(MART, t).rows(None, result.runs[-1]), TABLE_KEYS[t],
+                                            quality.DIMENSION_CHECKS, numbers) for t in ("dim_customer", "dim_product")]
+    report = wh.by_run(AUDIT, DIMENSION_CHECK_REPORT)
+    report.put(reports[0].unionByName(reports[1]), runs)
+    if enforce_dimensions:
+        _stop_at_failure(result, report.rows(first))
+    if not result.runs:
+        return result
+
+    # The two lookups see the tables as merged up to each row's run.
+    if result.failed:
+        raw = {f: of_runs(FEED, f) for f in FEEDS}
+        inventory_stg = staging.stg_warehouse_inventory(raw["warehouse_inventory_report"], lex, by)
+    tickets = staging.stg_customer_service(raw["customer_service_report"], by)
+    asked = tickets.select("delivery_id").where("delivery_id is not null").distinct()
+    deliveries = wh.by_run(MART, "fact_delivery").rows(None, result.runs[-1]).select(C.RUN, "delivery_id", "customer_id")
+    with_customer = C.asof_lookup(tickets, deliveries.join(asked, "delivery_id", "left_semi"), "delivery_id", "customer_id")
+    rest = [c for c in tickets.columns if c not in (C.RUN, "ticket_id")]
+    products = of_runs(MART, "dim_product")
+    if not opening:
+        products = wh.by_run(MART, "dim_product").current("product_id", first).unionByName(products)
     phase2 = {
-        "fact_customer_service": lambda: _update_type1(
-            wh, run, "fact_customer_service",
-            warehouse.fact_customer_service_rows(tickets_stg, fact_delivery)),
-        "fact_warehouse_inventory": lambda: _update_type1(
-            wh, run, "fact_warehouse_inventory",
-            warehouse.fact_warehouse_inventory_rows(inventory_stg, dims["dim_product"])),
+        "fact_customer_service": type1(
+            "fact_customer_service", with_customer.select(C.RUN, "ticket_id", "customer_id", *rest)),
+        "fact_warehouse_inventory": type1(
+            "fact_warehouse_inventory",
+            C.product_asof(inventory_stg, products).select(C.RUN, *warehouse.FACT_WAREHOUSE_INVENTORY_COLUMNS)),
     }
-    for name, (rows, dropped) in _map_parallel(phase2, parallel).items():
-        result.rows[name], result.dropped[name] = rows, dropped
+    _map_parallel(phase2, parallel)
     if stop_after == STOP_BEFORE_COMMIT:
         raise RunStopped("stopped before commit")
+    result.dropped = {r: {} for r in result.runs}
+    result.marks = dict(marks)
+    for table, found in counts.items():
+        for r in found:
+            if r[C.RUN] in result.dropped:
+                result.dropped[r[C.RUN]][table] = r["dropped"]
+                result.marks[table] = max(r["mark"] or MIN_DATE, result.marks.get(table, MIN_DATE))
     return result
 
 
 def current_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """The newest committed version of every warehouse table."""
+    """Every warehouse table as the last committed run left it."""
     runs = wh.committed_runs()
-    upto = (runs[-1] + 1) if runs else 0
-    out = {}
-    for t in WAREHOUSE_TABLES:
-        df = wh.read(MART, t, before=upto)
-        if df is not None:
-            out[t] = df
-    return out
-
-
-def daily_load(wh: Warehouse, batch: Mapping[str, DataFrame], lex: Lexicon,
-               parallel: bool = True) -> RunResult:
-    """Apply one batch as the next run and commit it."""
+    return {t: wh.table(t, runs[-1] + 1) for t in WAREHOUSE_TABLES} if runs else {}
+
+
+def daily_load(wh: Warehouse, batch: Mapping[str, DataFrame], lex: Lexicon, parallel: bool = True,
+               enforce_dimensions: bool = True) -> int:
+    """Applies one batch as the next run, commits it and returns its number."""
     runs = wh.committed_runs()
     run = (runs[-1] + 1) if runs else 1
-    result = run_batch(wh, run, batch, lex, parallel)
-    wh.commit(run, {"run": run, "rows": result.rows, "dropped": result.dropped,
-                    "raw_rows": result.raw_rows})
-    return result
+    numbered = {f: df.withColumn(C.RUN, F.lit(run)) for f, df in batch.items()}
+    result = apply_runs(wh, [run], numbered, lex, parallel, enforce_dimensions=enforce_dimensions)
+    if result.failed:
+        raise result.failed
+    wh.commit_many(result.entries())
+    return run
 
 
-def table_counts(spark: SparkSession, rows: Mapping[str, int],
-                 dropped: Mapping[str, int] | None = None) -> DataFrame:
-    """Report frame: one row per warehouse table."""
-    if dropped is None:
-        data = [(t, int(rows[t])) for t in WAREHOUSE_TABLES if t in rows]
-        return spark.createDataFrame(data, "table_name string, rows bigint")
-    data = [(t, int(rows[t]), int(dropped.get(t, 0))) for t in WAREHOUSE_TABLES if t in rows]
-    return spark.createDataFrame(data, "table_name string, rows bigint, dropped_rows bigint")
+def table_counts(wh: Warehouse) -> DataFrame:
+    """table_name and rows of every warehouse table."""
+    counts = None
+    for name, df in current_tables(wh).items():
+        part = df.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
 
 
 def load_raw_table(wh: Warehouse, feed: str, batch: DataFrame) -> DataFrame:
@@ -354,136 +400,20 @@ def load_raw_table(wh: Warehouse, feed: str, batch: DataFrame) -> DataFrame:
 
 
 def replace_all(wh: Warehouse, batch: Mapping[str, DataFrame], lex: Lexicon,
-                parallel: bool = True) -> RunResult:
+                parallel: bool = True, enforce_dimensions: bool = True) -> int:
     """Rebuild every warehouse table from one batch on an empty warehouse."""
     if wh.committed_runs():
         raise ValueError("replace_all needs an empty warehouse root")
-    return daily_load(wh, batch, lex, parallel)
-
-
-def batch_table(feed: str) -> str:
-    """Staging table holding every run's rows of a catch-up batch."""
-    return f"{feed}_batch"
-
-
-def catch_up_batch(wh: Warehouse, seqs: list[int], batch: Mapping[str, DataFrame], lex: Lexicon,
-                   parallel: bool = True, stop_after: str | None = None) -> dict:
-    """Apply several runs at once (``plans.catchup``); ``batch`` rows carry
-    their run number (1..n) in ``catchup.RUN``. All tables are written as
-    version ``seqs[-1]``; returns dropped rows per table and run, and the
-    row counts of the final tables."""
-    spark = wh.spark
-    first, last = seqs[0], seqs[-1]
-    if len(seqs) > C.MAX_RUNS_PER_BATCH:
-        raise ValueError("too many runs in one catch-up batch")
-    create_raw_tables(wh, replace=())
-
-    # The batch's rows of every run are kept in a staging table for this
-    # pass; each raw table ends with the rows of the batch's last run, as a
-    # run-by-run load would leave it.
-    def write_batch(f):
-        return wh.write(STG, batch_table(f), batch[f].select(*feed_columns(f), "source_file", C.RUN), last)
-    raw_rows = _map_parallel({f: (lambda f=f: write_batch(f)) for f in FEEDS}, parallel)
-    raw = {f: spark.read.parquet(wh.version_path(STG, batch_table(f), last)) for f in FEEDS}
-    _map_parallel({f: (lambda f=f: wh.write(RAW, f, raw[f].where(F.col(C.RUN) == len(seqs)).drop(C.RUN), last))
-                   for f in FEEDS}, parallel)
-    if stop_after == STOP_AFTER_RAW:
-        raise RunStopped("stopped after raw tables")
-    wh.write(AUDIT, EXCEPTIONS, quality.exceptions(raw), last)
-    _check(wh, last, RAW_CHECK_REPORT, raw, quality.RAW_CHECKS)
-
-    by = [C.RUN]
-    delivery = raw["daily_delivery_report"]
-    inventory_stg = staging.stg_warehouse_inventory(raw["warehouse_inventory_report"], lex, by)
-    existing = {t: wh.read(MART, t, before=first) for t in WAREHOUSE_TABLES}
-    dropped: dict[str, list] = {}
-    kept: dict[str, DataFrame] = {}
-    persisted: list[DataFrame] = []
-
-    def type1(table: str, staged: DataFrame):
-        def go():
-            final, k, d, flagged = C.catch_up_type1(staged, existing[table], TABLE_KEYS[table])
-            persisted.append(flagged)
-            kept[table] = k
-            n = wh.write(MART, table, final, last)
-            dropped[table] = d.collect()
-            return n
-        return go
-
-    def vehicle():
-        final, d, folded = C.catch_up_scd2(staging.stg_vehicle(raw["vehicle_usage_report"], delivery, by),
-                                           existing["dim_vehicle"], "vehicle_natural_key", "vehicle_id")
-        persisted.append(folded)
-        n = wh.write(MART, "dim_vehicle", final, last)
-        dropped["dim_vehicle"] = d.collect()
-        return n
-
-    def calendar():
-        prior = wh.latest_version(MART, "dim_date", before=first)
-        table = (spark.read.parquet(wh.version_path(MART, "dim_date", prior)) if prior is not None
-                 else dim_date(spark))
-        return wh.write(MART, "dim_date", table, last)
-
-    phase1 = {
-        "dim_customer": type1("dim_customer", staging.stg_customers(delivery, by)),
-        "dim_product": type1("dim_product", staging.stg_product(delivery, by)),
-        "dim_route": type1("dim_route", staging.stg_route(delivery, lex, by)),
-        "dim_warehouse_inventory": type1(
-            "dim_warehouse_inventory",
-            inventory_stg.select(C.RUN, *warehouse.DIM_WAREHOUSE_INVENTORY_COLUMNS)),
-        "dim_vehicle": vehicle,
-        "fact_delivery": type1("fact_delivery", staging.stg_delivery(delivery, by)),
-        "dim_date": calendar,
-    }
-    if stop_after == STOP_AFTER_FIRST_TABLE:
-        name = next(iter(phase1))
-        phase1[name]()
-        raise RunStopped("stopped after the first warehouse table")
-    rows = _map_parallel(phase1, parallel)
-
-    dims = {t: spark.read.parquet(wh.version_path(MART, t, last)) for t in ("dim_customer", "dim_product")}
-    _check(wh, last, DIMENSION_CHECK_REPORT, dims, quality.DIMENSION_CHECKS)
-
-    # Versions "as merged so far" for the two lookups, stored once so the
-    # lookups do not recompute the staging plans.
-    versions = {}
-    for t in ("fact_delivery", "dim_product"):
-        v = C.with_versions_before(existing[t], kept[t])
-        wh.write(STG, f"{t}_versions", v, last)
-        versions[t] = spark.read.parquet(wh.version_path(STG, f"{t}_versions", last))
-    tickets = staging.stg_customer_service(raw["customer_service_report"], by)
-    with_customer = C.asof_lookup(tickets, versions["fact_delivery"].select(C.RUN, "delivery_id", "customer_id"),
-                                  "delivery_id", "customer_id")
-    rest = [c for c in tickets.columns if c not in (C.RUN, "ticket_id")]
-    tickets_rows = with_customer.select(C.RUN, "ticket_id", "customer_id", *rest)
-    inv_rows = C.product_asof(inventory_stg, versions["dim_product"]).select(
-        C.RUN, *warehouse.FACT_WAREHOUSE_INVENTORY_COLUMNS)
-    phase2 = {
-        "fact_customer_service": type1("fact_customer_service", tickets_rows),
-        "fact_warehouse_inventory": type1("fact_warehouse_inventory", inv_rows),
-    }
-    rows.update(_map_parallel(phase2, parallel))
-    for df in persisted:
-        df.unpersist()
-    if stop_after == STOP_BEFORE_COMMIT:
-        raise RunStopped("stopped before commit")
-
-    per_run: dict[int, dict[str, int]] = {s: {} for s in seqs}
-    for table, counts in dropped.items():
-        for r in counts:
-            per_run[seqs[int(r[C.RUN]) - 1]][table] = int(r["dropped"])
-    return {"rows": rows, "dropped": per_run, "raw_rows": raw_rows}
+    return daily_load(wh, batch, lex, parallel, enforce_dimensions)
 
 
 def publish_views(wh: Warehouse, prefix: str = "") -> list[str]:
     """Register the current raw and warehouse tables as temporary views
     (``raw_<feed>``, ``<table>``) so they can be queried with SQL."""
     names = []
-    for f in FEEDS:
-        df = wh.read(RAW, f)
-        if df is not None:
-            df.createOrReplaceTempView(f"{prefix}raw_{f}")
-            names.append(f"{prefix}raw_{f}")
+    for f in FEEDS if wh.committed_runs() else ():
+        wh.raw_table(f, wh.committed_runs()[-1]).createOrReplaceTempView(f"{prefix}raw_{f}")
+        names.append(f"{prefix}raw_{f}")
     for t, df in current_tables(wh).items():
         df.createOrReplaceTempView(f"{prefix}{t}")
         names.append(f"{prefix}{t}")

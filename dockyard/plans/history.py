@@ -48,7 +48,7 @@ def append_runs(root: str, changes: DataFrame, feeds: Mapping[str, DataFrame]) -
         dated = rows.join(own, "source_file").select(*rows.columns, "run_date")
         history = RunTable(rows.sparkSession, f"{root}/{feed}", "run_date")
         history.put(dated)
-        histories[feed] = history.rows(dated.schema)
+        histories[feed] = history.rows()
     return histories
 
 

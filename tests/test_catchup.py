@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockyard.operators.sentiment import load_lexicon
 from dockyard.plans import catchup as C
-from dockyard.plans.daily import MART, RAW, Warehouse, catch_up_batch, publish_views, run_batch
+from dockyard.plans.daily import AUDIT, EXCEPTIONS, FEED, Warehouse, apply_runs, check_history, publish_views
 from dockyard.schemas import WAREHOUSE_TABLES
 from dockyard.sources.tables import read_feeds, read_table
 
@@ -33,29 +33,30 @@ def test_catch_up_equals_sequential_runs(spark, data_dir, size):
     lex = load_lexicon(read_table(spark, d, "sentiment_words"))
     feeds = {f: _runs(df) for f, df in read_feeds(spark, d).items()}
 
-    seq_wh = Warehouse(spark, tempfile.mkdtemp(prefix="seq-"))
-    seq_dropped = {}
+    one_by_one = Warehouse(spark, tempfile.mkdtemp(prefix="seq-"))
+    dropped = {}
     for run in (1, 2, 3):
-        batch = {f: df.where(F.col(C.RUN) == run).drop(C.RUN) for f, df in feeds.items()}
-        result = run_batch(seq_wh, run, batch, lex, parallel=False)
-        seq_wh.commit(run, {"dropped": result.dropped})
-        seq_dropped[run] = result.dropped
+        result = apply_runs(one_by_one, [run], {f: df.where(F.col(C.RUN) == run) for f, df in feeds.items()}, lex,
+                            parallel=False, enforce_dimensions=False)
+        one_by_one.commit_many(result.entries())
+        dropped |= result.dropped
+        if run == 2:
+            one_by_one.compact()
 
-    cu_wh = Warehouse(spark, tempfile.mkdtemp(prefix="catchup-"))
-    out = catch_up_batch(cu_wh, [1, 2, 3], feeds, lex, parallel=False)
+    together = Warehouse(spark, tempfile.mkdtemp(prefix="catchup-"))
+    assert apply_runs(together, [1, 2, 3], feeds, lex, enforce_dimensions=False).dropped == dropped
+    assert sum(dropped[3].values()) > 0
 
     for t in WAREHOUSE_TABLES:
-        a = seq_wh.read(MART, t)
-        b = cu_wh.read(MART, t).select(*a.columns)
-        assert _rows(a) == _rows(b), t
+        assert _rows(one_by_one.table(t)) == _rows(together.table(t)), t
+        if t != "dim_date":
+            a, b = (w.by_run("mart", t).rows() for w in (one_by_one, together))
+            assert _rows(a) == _rows(b), t  # every run wrote the same
+    assert _rows(check_history(one_by_one)) == _rows(check_history(together))
+    assert _rows(one_by_one.by_run(AUDIT, EXCEPTIONS).rows()) == _rows(together.by_run(AUDIT, EXCEPTIONS).rows())
     for f in feeds:
-        a = seq_wh.read(RAW, f)
-        assert _rows(a) == _rows(cu_wh.read(RAW, f).select(*a.columns)), f
-    for run in (2, 3):
-        for t in WAREHOUSE_TABLES:
-            assert seq_dropped[run].get(t, 0) == out["dropped"][run].get(t, 0), (run, t)
-    assert sum(out["dropped"][3].values()) > 0
-
-    names = publish_views(seq_wh, prefix="seq_")
+        assert _rows(one_by_one.by_run(FEED, f).rows()) == _rows(together.by_run(FEED, f).rows()), f
+
+    names = publish_views(one_by_one, prefix="seq_")
     assert "seq_fact_delivery" in names and "seq_raw_daily_delivery_report" in names
-    assert spark.sql("select count(*) from seq_fact_delivery").first()[0] == seq_wh.read(MART, "fact_delivery").count()
+    assert spark.sql("select count(*) from seq_fact_delivery").first()[0] == together.table("fact_delivery").count()
