@@ -43,7 +43,6 @@ from dockyard.sources.run_table import RunTable
 
 FEED = "feeds"
 RAW = "raw"
-STG = "stg"
 MART = "mart"
 AUDIT = "audit"
 
