@@ -200,6 +200,10 @@ def driver_performance(spark: SparkSession, d: str) -> DataFrame:
     return reports.driver_performance(_delivery(spark, d))
 
 
+def implausible_measures(spark: SparkSession, d: str) -> DataFrame:
+    return reports.implausible_measures(_delivery(spark, d))
+
+
 def vehicle_utilisation(spark: SparkSession, d: str) -> DataFrame:
     return reports.vehicle_utilisation(_delivery(spark, d), _vehicles(spark, d))
 

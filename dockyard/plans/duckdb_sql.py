@@ -489,3 +489,13 @@ select run_date, t table_name, c column_name, n check_name, severity,
         where f.run_date = runs.run_date and r.table_name = t and r.column_name = c and r.check_name = n) violations
 from (select distinct run_date from files where feed <> '') runs cross join checks
 """
+
+IMPLAUSIBLE_MEASURES_SQL = f"""
+with v as (
+  unpivot (select delivery_id, route_code, distance_km, fuel_used_liters, delivery_cost_usd
+           from ({LATEST_DELIVERIES_SQL}) where route_code is not null)
+  on distance_km, fuel_used_liters, delivery_cost_usd into name measure value value)
+select delivery_id, measure, route_code, value, usual
+from (select *, median(value) over (partition by route_code, measure) usual from v where value > 0)
+where value > 10 * usual
+"""

@@ -405,3 +405,22 @@ def duplicate_rows_report(feeds: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+MEASURES = ("distance_km", "fuel_used_liters", "delivery_cost_usd")
+IMPLAUSIBLE_FACTOR = 10
+
+
+def implausible_measures(delivery: DataFrame, factor: int = IMPLAUSIBLE_FACTOR) -> DataFrame:
+    """Measures of deliveries that are over ``factor`` times what their route
+    usually takes, such as slips of unit: delivery_id, measure, route_code,
+    value, and usual, the median of the route's values above zero.
+
+    The exact median counts equal values before its shuffle.
+    """
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])
+    values = (latest_deliveries(delivery).where(F.col("route_code").isNotNull())
+              .select("delivery_id", "route_code", F.inline(measures)).where(F.col("value") > 0))
+    usual = values.groupBy("route_code", "measure").agg(F.median("value").alias("usual"))
+    return (values.join(usual, ["route_code", "measure"]).where(F.col("value") > factor * F.col("usual"))
+            .select("delivery_id", "measure", "route_code", "value", "usual"))

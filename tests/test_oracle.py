@@ -53,6 +53,7 @@ CASES = {
     "merge_upsert": (jobs.merge_upsert, S.MERGE_UPSERT_SQL),
     "merge_schema_evolution": (jobs.merge_schema_evolution, S.MERGE_SCHEMA_EVOLUTION_SQL),
     "feed_quality_by_run": (jobs.feed_quality_by_run, S.FEED_QUALITY_BY_RUN_SQL),
+    "implausible_measures": (jobs.implausible_measures, S.IMPLAUSIBLE_MEASURES_SQL),
     "append_feed_history": (jobs.append_feed_history, history.APPENDED_ROWS_SQL),
     "label_response_values": (jobs.label_response_values, jobs.LABEL_RESPONSE_VALUES_SQL),
     "order_fulfilment": (jobs.order_fulfilment, S.ORDER_FULFILMENT_SQL),
