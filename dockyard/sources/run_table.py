@@ -74,9 +74,10 @@ class RunTable:
         done = [int(n) for n in names if fs.exists(self.spark, f"{self.path}/_compacted/{n}/_SUCCESS")]
         return max((n for n in done if before is None or n < before), default=None)
 
-    def current(self, key: str, before: int | None = None) -> DataFrame | None:
+    def current(self, key: str, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
         """The current row of every key, and all rows without a key, with
-        their run; with ``before``, as they stood before that run."""
+        their run; with ``before``, as they stood before that run. With
+        ``only``, a table of keys, other keys are left out before any shuffle."""
         start = self._compacted(before)
         rows = self.rows(None if start is None else start + 1, None if before is None else before - 1)
         if rows is None:
@@ -84,6 +85,8 @@ class RunTable:
         if start is not None:
             older = self.spark.read.schema(self.schema).parquet(f"{self.path}/_compacted/{start}")
             rows = rows.unionByName(older)
+        if only is not None:
+            rows = rows.join(only.select(key), key, "left_semi")
         keyed = latest_per_key(rows.where(F.col(key).isNotNull()), [key], [self.run], tiebreak_all=False)
         return keyed.unionByName(rows.where(F.col(key).isNull()))
 

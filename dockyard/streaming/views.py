@@ -2,9 +2,10 @@
 
 Each view keeps its per-key state in Spark's checkpointed state store
 (a streaming aggregation) and writes its result table from
-``foreachBatch``. Result tables are versioned by micro-batch id, so a
-replayed micro-batch after a restart overwrites its own output and the
-result never counts a row twice.
+``foreachBatch``. A micro-batch stores only the rows that it changed, in a
+partition of its own, and readers merge them by key. A micro-batch that is
+replayed after a restart replaces its own partition, so the result never
+counts a row twice.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockyard.functions import norm_text
+from dockyard.functions import norm_text, surrogate_key
 from dockyard.plans.daily import Warehouse
 from dockyard.sources.landing import feed_of
 
 VIEW = "view"
+ROW_KEY = "row_key"
+#: Micro-batches after which a view stores all its current rows together.
+COMPACT_EVERY = 50
 
 
 def latest_row_rank(columns: list[str], first: list[str]) -> Column:
@@ -31,15 +35,45 @@ def latest_row_rank(columns: list[str], first: list[str]) -> Column:
     return F.struct(*[p.alias(f"f{i}") for i, p in enumerate(parts)])
 
 
+def _ranked(df: DataFrame, rank: str, column: str) -> Column:
+    """A column's value in the column ``rank`` that holds a ``latest_row_rank`` by report date."""
+    return F.col(rank)[f"f{2 * (1 + df.columns.index(column)) + 1}"]
+
+
 def _run(stream: DataFrame, output_mode: str, checkpoint: str,
          sink: Callable[[DataFrame, int], None]) -> None:
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+    """Drains the stream. ``sink`` gets each micro-batch, which it may read
+    several times, and its run number from 1."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(batch, batch_id + 1)
+        finally:
+            batch.unpersist()
+
+    q = (stream.writeStream.outputMode(output_mode).foreachBatch(each)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def _latest_batch_table(wh: Warehouse, table: str, before: int | None = None) -> DataFrame | None:
-    return wh.read(VIEW, table, before=before)
+class _View:
+    """A stored view with one row per value of ``keys``, NULL being a value."""
+
+    def __init__(self, wh: Warehouse, name: str, *keys: str):
+        self.rows, self.keys = wh.by_run(VIEW, name), keys
+
+    def keyed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(ROW_KEY, F.to_json(F.struct(*self.keys)))
+
+    def put(self, changed: DataFrame, run: int) -> None:
+        self.rows.put(self.keyed(changed).withColumn("run", F.lit(run)), [run])
+        if run % COMPACT_EVERY == 0:
+            self.rows.compact(ROW_KEY, run)
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        """The view, as it stood before run ``before``; with ``only``, just the rows of these keys."""
+        rows = self.rows.current(ROW_KEY, before, None if only is None else self.keyed(only))
+        return None if rows is None else rows.drop(ROW_KEY, "run")
 
 
 # Deliveries by current status --------------------------------------------------
@@ -49,38 +83,28 @@ def delivery_status_counts(spark: SparkSession, deliveries: DataFrame, root: str
 
     State: per delivery the maximum of ``latest_row_rank``, so a late, older
     report never replaces a newer one. Each micro-batch gives the deliveries
-    whose current row changed; their old statuses come from the current
-    table, and the small counts table moves by the difference.
+    whose current row changed; their old statuses come from the stored
+    statuses, and the counts of the statuses involved move by the difference.
     """
     wh = Warehouse(spark, f"{root}/tables")
-    cols = [c for c in deliveries.columns]
-    rank = latest_row_rank(cols, ["report_date"])
-    status_pos = 2 * (1 + cols.index("status")) + 1
-    best = deliveries.groupBy("delivery_id").agg(F.max(rank).alias("best"))
-    current_rows = best.select("delivery_id", norm_text(F.col("best")[f"f{status_pos}"]).alias("status"))
-
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        run = batch_id + 1
-        current = _latest_batch_table(wh, "current_status", before=run)
-        counts = _latest_batch_table(wh, "status_counts", before=run)
-        changed = changed.select("delivery_id", "status")
-        plus = changed.groupBy("status").agg(F.count(F.lit(1)).alias("d"))
-        if current is None:
-            new_current, deltas = changed, plus
-        else:
-            old = current.join(changed.select("delivery_id"), "delivery_id", "left_semi")
-            minus = old.groupBy("status").agg((-F.count(F.lit(1))).alias("d"))
-            new_current = current.join(changed.select("delivery_id"), "delivery_id", "left_anti").unionByName(changed)
-            deltas = plus.unionByName(minus)
-        if counts is not None:
-            deltas = deltas.unionByName(counts.select("status", F.col("deliveries").alias("d")))
-        new_counts = (deltas.groupBy("status").agg(F.sum("d").cast("bigint").alias("deliveries"))
-                      .where(F.col("deliveries") != 0))
-        wh.write(VIEW, "current_status", new_current, run)
-        wh.write(VIEW, "status_counts", new_counts, run)
+    current, counts = _View(wh, "current_status", "delivery_id"), _View(wh, "status_counts", "status")
+    best = deliveries.groupBy("delivery_id").agg(F.max(latest_row_rank(deliveries.columns, ["report_date"])).alias("best"))
+    current_rows = best.select("delivery_id", norm_text(_ranked(deliveries, "best", "status")).alias("status"))
+
+    def sink(changed: DataFrame, run: int) -> None:
+        moves = changed.select("status", F.lit(1).alias("d"))
+        old = current.read(run, changed)
+        if old is not None:
+            moves = moves.unionByName(old.select("status", F.lit(-1).alias("d")))
+        moves = moves.groupBy("status").agg(F.sum("d").alias("d"))
+        before = counts.read(run)
+        if before is not None:
+            moves = moves.unionByName(before.select("status", F.col("deliveries").alias("d")))
+        counts.put(moves.groupBy("status").agg(F.sum("d").alias("deliveries")), run)
+        current.put(changed, run)
 
     _run(current_rows, "update", f"{root}/checkpoint", sink)
-    return _latest_batch_table(wh, "status_counts")
+    return counts.read().where(F.col("deliveries") != 0)
 
 
 # File landings per feed and hour -------------------------------------------------
@@ -92,23 +116,14 @@ def file_arrivals_by_feed(spark: SparkSession, changes: DataFrame, root: str, fe
     watermark: a late event still counts in its own window. The state is one
     row per feed and hour.
     """
-    wh = Warehouse(spark, f"{root}/tables")
+    view = _View(Warehouse(spark, f"{root}/tables"), "file_arrivals", "feed", "window_start")
     ins = changes.where(F.col("action") == "INSERT").select(
         feed_of(F.col("relative_path"), feeds, other="other").alias("feed"), "landed_at", "is_update")
     agg = ins.groupBy("feed", F.window("landed_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("files"), F.count_if(F.col("is_update")).alias("updates"))
     rows = agg.select("feed", F.col("w.start").alias("window_start"), "files", "updates")
-
-    def sink(updated: DataFrame, batch_id: int) -> None:
-        run = batch_id + 1
-        prior = _latest_batch_table(wh, "file_arrivals", before=run)
-        table = updated if prior is None else (
-            prior.join(updated.select("feed", "window_start"), ["feed", "window_start"], "left_anti")
-            .unionByName(updated))
-        wh.write(VIEW, "file_arrivals", table, run)
-
-    _run(rows, "update", f"{root}/checkpoint", sink)
-    return _latest_batch_table(wh, "file_arrivals")
+    _run(rows, "update", f"{root}/checkpoint", view.put)
+    return view.read()
 
 
 # Late delivery alerts ---------------------------------------------------------------
@@ -119,10 +134,10 @@ def late_delivery_alerts(spark: SparkSession, deliveries: DataFrame, root: str)
     lateness in days on it (the largest if several share that date).
 
     State: per delivery the minimum of (undated, report date, -days late)
-    over its late rows. The alerts table is upserted by delivery, so a
+    over its late rows. The alerts table is merged by delivery, so a
     repeated row or a replayed micro-batch never raises a second alert.
     """
-    wh = Warehouse(spark, f"{root}/tables")
+    view = _View(Warehouse(spark, f"{root}/tables"), "late_alerts", "delivery_id")
     late = deliveries.where(
         (norm_text("status") == "delivered")
         & F.coalesce(F.col("actual_delivery_date") > F.col("expected_delivery_date"), F.lit(False)))
@@ -132,13 +147,50 @@ def late_delivery_alerts(spark: SparkSession, deliveries: DataFrame, root: str)
     best = late.groupBy("delivery_id").agg(F.min(key).alias("k"))
     alerts = best.select("delivery_id", F.col("k.d").alias("first_late_report"),
                          (-F.col("k.l")).cast("int").alias("late_days"))
+    _run(alerts, "update", f"{root}/checkpoint", view.put)
+    return view.read()
+
+
+# Tickets with their deliveries ------------------------------------------------------
 
-    def sink(updated: DataFrame, batch_id: int) -> None:
-        run = batch_id + 1
-        prior = _latest_batch_table(wh, "late_alerts", before=run)
-        table = updated if prior is None else (
-            prior.join(updated.select("delivery_id"), "delivery_id", "left_anti").unionByName(updated))
-        wh.write(VIEW, "late_alerts", table, run)
+def ticket_delivery_links(spark: SparkSession, tickets: DataFrame, deliveries: DataFrame, root: str) -> DataFrame:
+    """The delivery that each support ticket names, with that delivery's
+    customer, carrier and route, kept up to date as both feeds arrive in any
+    order.
 
-    _run(alerts, "update", f"{root}/checkpoint", sink)
-    return _latest_batch_table(wh, "late_alerts")
+    State: one aggregation over both feeds holds the newest report of each
+    ticket and of each delivery, so an older report that arrives late changes
+    nothing. A micro-batch rewrites the links of the tickets that changed and
+    of those whose delivery changed. A ticket that names no delivery, or one
+    not reported yet, has NULLs until the delivery arrives.
+    """
+    wh = Warehouse(spark, f"{root}/tables")
+    named, known = _View(wh, "named_delivery", "ticket_id"), _View(wh, "known_delivery", "delivery_id")
+    links = _View(wh, "ticket_links", "ticket_id")
+
+    def ranked(df: DataFrame, key: str, side: str) -> DataFrame:
+        return df.select(F.lit(side).alias("side"), F.col(key).alias("id"),
+                         latest_row_rank(df.columns, ["report_date"]).alias(side))
+
+    newest = (ranked(tickets, "ticket_id", "ticket")
+              .unionByName(ranked(deliveries, "delivery_id", "delivery"), allowMissingColumns=True)
+              .groupBy("side", "id").agg(F.max("ticket").alias("ticket"), F.max("delivery").alias("delivery")))
+    of_delivery = [_ranked(deliveries, "delivery", c) for c in ("customer_name", "customer_address", "carrier_name", "route_code")]
+    rows = newest.select("side", "id", _ranked(tickets, "ticket", "delivery_id").alias("delivery_id"),
+                         surrogate_key(*of_delivery[:2]).alias("customer_id"),
+                         of_delivery[2].alias("carrier_name"), of_delivery[3].alias("route_code"))
+
+    def sink(changed: DataFrame, run: int) -> None:
+        new_tickets = changed.where("side = 'ticket'").select(F.col("id").alias("ticket_id"), "delivery_id")
+        new_deliveries = changed.where("side = 'delivery' and id is not null").select(
+            F.col("id").alias("delivery_id"), "customer_id", "carrier_name", "route_code")
+        named.put(new_tickets, run)
+        known.put(new_deliveries, run)
+        # Tickets that named a changed delivery once may name another by now: look their current rows up.
+        affected = named.rows.rows(None, run).join(new_deliveries, "delivery_id", "left_semi").select("ticket_id")
+        current = named.read(run + 1, affected.unionByName(new_tickets.select("ticket_id")))
+        links.put(current.join(known.read(run + 1, current.where("delivery_id is not null")), "delivery_id", "left")
+                  .select("ticket_id", "delivery_id", "customer_id", "carrier_name", "route_code"), run)
+
+    _run(rows, "update", f"{root}/checkpoint", sink)
+    return links.read()
