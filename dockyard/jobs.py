@@ -30,6 +30,7 @@ from dockyard.plans.daily import (
     AUDIT, EXCEPTIONS, RAW, Warehouse, create_raw_tables as create_raw, daily_load as load_batch,
     table_counts,
 )
+from dockyard.plans.repair import withdraw_files as withdraw
 from dockyard.schemas import (
     CUSTOMER_SERVICE, DAILY_DELIVERY, FEEDS, VEHICLE_USAGE, WAREHOUSE_INVENTORY, feed_columns,
 )
@@ -397,6 +398,24 @@ def merge_schema_evolution(spark: SparkSession, d: str) -> DataFrame:
                           drop_source=("insurance_cost_usd",))
 
 
+def carrier_cost_statement(spark: SparkSession, d: str) -> DataFrame:
+    return reports.carrier_cost_statement(_delivery(spark, d))
+
+
+def withdraw_files(spark: SparkSession, d: str) -> DataFrame:
+    """Loads all files that ever landed as one batch, then withdraws those
+    deleted since."""
+    lex, changes = _lexicon(spark, d), _changes(spark, d)
+    name = F.element_at(F.split("relative_path", "/"), -1).alias("source_file")
+    loaded = landing.assign_runs(changes).select("feed", name)
+    batch = {feed: rows.join(loaded.where(F.col("feed") == feed), "source_file", "left_semi").select(*rows.columns)
+             for feed, rows in read_feeds(spark, d).items()}
+    root = new_work_dir(spark, "withdrawal")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    load_batch(wh, batch, lex, enforce_dimensions=False, enforce_feeds=False)
+    return withdraw(wh, landing.deleted_files(changes).select(name), lex, f"{root}/rebuilt")
+
+
 # Approximate aggregates -----------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark: SparkSession, d: str) -> DataFrame:

@@ -235,7 +235,7 @@ def check_history(wh: Warehouse) -> DataFrame:
 
 
 def apply_runs(wh: Warehouse, runs: list[int], batch: Mapping[str, DataFrame], lex: Lexicon, parallel: bool = True,
-               stop_after: str | None = None, enforce_dimensions: bool = True) -> RunResult:
+               stop_after: str | None = None, enforce_dimensions: bool = True, enforce_feeds: bool = True) -> RunResult:
     """Applies the runs numbered ``runs`` in this order; ``batch`` rows carry
     their run. The caller commits the runs of the result.
 
@@ -266,7 +266,8 @@ def apply_runs(wh: Warehouse, runs: list[int], batch: Mapping[str, DataFrame], l
     _map_parallel({
         "exceptions": lambda: wh.by_run(AUDIT, EXCEPTIONS).put(quality.exceptions(raw, severity=None, also=(C.RUN,)), runs),
         "report": lambda: report.put(quality.checks_by_run(raw, quality.RAW_CHECKS, numbers), runs)}, parallel)
-    _stop_at_failure(result, report.rows(first))
+    if enforce_feeds:
+        _stop_at_failure(result, report.rows(first))
     if not result.runs:
         return result
 
@@ -367,12 +368,14 @@ def current_tables(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def daily_load(wh: Warehouse, batch: Mapping[str, DataFrame], lex: Lexicon, parallel: bool = True,
-               enforce_dimensions: bool = True) -> int:
-    """Applies one batch as the next run, commits it and returns its number."""
+               enforce_dimensions: bool = True, enforce_feeds: bool = True) -> int:
+    """Applies one batch as the next run, commits it and returns its number.
+    Checks of the dimensions and of the feeds that are not enforced only report."""
     runs = wh.committed_runs()
     run = (runs[-1] + 1) if runs else 1
     numbered = {f: df.withColumn(C.RUN, F.lit(run)) for f, df in batch.items()}
-    result = apply_runs(wh, [run], numbered, lex, parallel, enforce_dimensions=enforce_dimensions)
+    result = apply_runs(wh, [run], numbered, lex, parallel, enforce_dimensions=enforce_dimensions,
+                        enforce_feeds=enforce_feeds)
     if result.failed:
         raise result.failed
     wh.commit_many(result.entries())
@@ -399,11 +402,11 @@ def load_raw_table(wh: Warehouse, feed: str, batch: DataFrame) -> DataFrame:
 
 
 def replace_all(wh: Warehouse, batch: Mapping[str, DataFrame], lex: Lexicon,
-                parallel: bool = True, enforce_dimensions: bool = True) -> int:
+                parallel: bool = True, enforce_dimensions: bool = True, enforce_feeds: bool = True) -> int:
     """Rebuild every warehouse table from one batch on an empty warehouse."""
     if wh.committed_runs():
         raise ValueError("replace_all needs an empty warehouse root")
-    return daily_load(wh, batch, lex, parallel, enforce_dimensions)
+    return daily_load(wh, batch, lex, parallel, enforce_dimensions, enforce_feeds)
 
 
 def publish_views(wh: Warehouse, prefix: str = "") -> list[str]:

@@ -499,3 +499,28 @@ select delivery_id, measure, route_code, value, usual
 from (select *, median(value) over (partition by route_code, measure) usual from v where value > 0)
 where value > 10 * usual
 """
+
+CARRIER_COST_STATEMENT_SQL = f"""
+with closings as (
+  select last_day(m::date) closing_date
+  from (select unnest(generate_series(date_trunc('month', min(report_date)), max(report_date), interval 1 month)) m
+        from daily_delivery_report)),
+states as (
+  select * from (
+    select c.closing_date, f.*, row_number() over (partition by c.closing_date, delivery_id
+      order by report_date desc, {_order_all(DAILY_DELIVERY)}) rn
+    from closings c join daily_delivery_report f on f.report_date <= c.closing_date) where rn = 1),
+totals as (
+  select closing_date, carrier_name, date_trunc('month', actual_delivery_date)::date delivery_month,
+    sum(coalesce(delivery_cost_usd::decimal(18,2), 0)) total
+  from states where actual_delivery_date is not null group by all),
+books as (
+  select c.closing_date, k.carrier_name, k.delivery_month, coalesce(t.total, 0) total
+  from closings c cross join (select distinct carrier_name, delivery_month from totals) k
+  left join totals t on t.closing_date = c.closing_date and t.delivery_month = k.delivery_month
+    and t.carrier_name is not distinct from k.carrier_name)
+select * from (
+  select closing_date, carrier_name, delivery_month, (total - coalesce(lag(total) over (
+    partition by carrier_name, delivery_month order by closing_date), 0))::decimal(18,2) amount from books)
+where amount <> 0
+"""

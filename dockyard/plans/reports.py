@@ -35,6 +35,31 @@ def _ratio(num, den):
 
 # Deliveries -----------------------------------------------------------------
 
+def carrier_cost_statement(delivery: DataFrame) -> DataFrame:
+    """What each month's close books per carrier and month of delivery: the
+    costs of deliveries that arrived, and corrections of what earlier closings
+    booked. Closed months never change.
+
+    A delivery is stated by its newest report up to the closing, so it can
+    change the books only at closings of months in which it was reported: there
+    its new cost is added and the one booked before is taken back.
+    """
+    closing = F.last_day("report_date").alias("closing_date")
+    states = latest_per_key(delivery.where(F.col("report_date").isNotNull()), ["delivery_id", closing], ["report_date"])
+    entry = F.when(F.col("actual_delivery_date").isNotNull(), F.struct(
+        "carrier_name", month_start("actual_delivery_date").alias("delivery_month"),
+        F.coalesce(F.col("delivery_cost_usd").cast("decimal(18,2)"), F.lit(0)).cast("decimal(18,2)").alias("cost")))
+    booked = states.select("delivery_id", closing, entry.alias("now")).withColumn(
+        "before", F.lag("now").over(Window.partitionBy("delivery_id").orderBy("closing_date")))
+    sides = F.explode(F.array(F.struct(F.col("now").alias("entry"), F.lit(1).alias("sign")),
+                              F.struct(F.col("before").alias("entry"), F.lit(-1).alias("sign")))).alias("side")
+    return (booked.select("closing_date", sides).where("side.entry is not null")
+            .groupBy("closing_date", F.col("side.entry.carrier_name").alias("carrier_name"),
+                     F.col("side.entry.delivery_month").alias("delivery_month"))
+            .agg(F.sum(F.col("side.entry.cost") * F.col("side.sign")).cast("decimal(18,2)").alias("amount"))
+            .where(F.col("amount") != 0))
+
+
 def late_rate_by_carrier_month(delivery: DataFrame) -> DataFrame:
     """On-time performance per carrier and shipment month: delivered
     deliveries (latest report says delivered, any case or padding), how many

@@ -53,6 +53,12 @@ def file_listing(changes: DataFrame) -> DataFrame:
             .select("relative_path", "size_bytes", "md5", "last_modified"))
 
 
+def deleted_files(changes: DataFrame) -> DataFrame:
+    """Paths that were in the landing folder and are gone: their latest event
+    is a DELETE."""
+    return latest_events(changes).where(F.col("action") == "DELETE").select("relative_path")
+
+
 def top_level(path: Column) -> Column:
     return ~path.contains("/")
 

@@ -79,16 +79,29 @@ class RunTable:
         their run; with ``before``, as they stood before that run. With
         ``only``, a table of keys, other keys are left out before any shuffle."""
         start = self._compacted(before)
+        removed = [n for n in map(int, fs.list_names(self.spark, f"{self.path}/_removed"))
+                   if (start is None or n > start) and (before is None or n < before)]
         rows = self.rows(None if start is None else start + 1, None if before is None else before - 1)
         if rows is None:
             return None
         if start is not None:
             older = self.spark.read.schema(self.schema).parquet(f"{self.path}/_compacted/{start}")
             rows = rows.unionByName(older)
+        rows = rows.withColumn("__removed", F.lit(False))
+        if removed:
+            gone = self.spark.read.schema(T.StructType([self.schema[key], self.schema[self.run]])).parquet(
+                *[f"{self.path}/_removed/{n}" for n in removed])
+            rows = rows.unionByName(gone.withColumn("__removed", F.lit(True)), allowMissingColumns=True)
         if only is not None:
             rows = rows.join(only.select(key), key, "left_semi")
         keyed = latest_per_key(rows.where(F.col(key).isNotNull()), [key], [self.run], tiebreak_all=False)
-        return keyed.unionByName(rows.where(F.col(key).isNull()))
+        return keyed.unionByName(rows.where(F.col(key).isNull())).where(~F.col("__removed")).drop("__removed")
+
+    def remove(self, keys: DataFrame, key: str, run: int) -> None:
+        """Takes keys out of the table as of ``run``, which must not store rows
+        of them. A later run may bring them back."""
+        (keys.where(F.col(key).isNotNull()).select(F.col(key), F.lit(run).cast(self.schema[self.run].dataType).alias(self.run))
+         .write.mode("overwrite").parquet(f"{self.path}/_removed/{run}"))
 
     def compact(self, key: str, run: int) -> None:
         """Stores the table as it stands after ``run``; later reads start there.

@@ -57,6 +57,7 @@ CASES = {
     "append_feed_history": (jobs.append_feed_history, history.APPENDED_ROWS_SQL),
     "label_response_values": (jobs.label_response_values, jobs.LABEL_RESPONSE_VALUES_SQL),
     "order_fulfilment": (jobs.order_fulfilment, S.ORDER_FULFILMENT_SQL),
+    "carrier_cost_statement": (jobs.carrier_cost_statement, S.CARRIER_COST_STATEMENT_SQL),
     "delivery_flow_calendar": (jobs.delivery_flow_calendar, S.DELIVERY_FLOW_CALENDAR_SQL),
     "daily_stock_snapshot": (jobs.daily_stock_snapshot, S.DAILY_STOCK_SNAPSHOT_SQL),
     "customer_master": (jobs.customer_master, S.CUSTOMER_MASTER_SQL),
