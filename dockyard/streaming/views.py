@@ -42,16 +42,9 @@ def _ranked(df: DataFrame, rank: str, column: str) -> Column:
 
 def _run(stream: DataFrame, output_mode: str, checkpoint: str,
          sink: Callable[[DataFrame, int], None]) -> None:
-    """Drains the stream. ``sink`` gets each micro-batch, which it may read
-    several times, and its run number from 1."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            sink(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
-
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(each)
+    """Drains the stream. ``sink`` gets each micro-batch and its run number
+    from 1. It should read the batch once, as each reading repeats its work."""
+    q = (stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, batch_id: sink(batch, batch_id + 1))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -91,7 +84,9 @@ def delivery_status_counts(spark: SparkSession, deliveries: DataFrame, root: str
     best = deliveries.groupBy("delivery_id").agg(F.max(latest_row_rank(deliveries.columns, ["report_date"])).alias("best"))
     current_rows = best.select("delivery_id", norm_text(_ranked(deliveries, "best", "status")).alias("status"))
 
-    def sink(changed: DataFrame, run: int) -> None:
+    def sink(updated: DataFrame, run: int) -> None:
+        current.put(updated, run)
+        changed = current.rows.rows(run, run).select("delivery_id", "status")
         moves = changed.select("status", F.lit(1).alias("d"))
         old = current.read(run, changed)
         if old is not None:
@@ -101,7 +96,6 @@ def delivery_status_counts(spark: SparkSession, deliveries: DataFrame, root: str
         if before is not None:
             moves = moves.unionByName(before.select("status", F.col("deliveries").alias("d")))
         counts.put(moves.groupBy("status").agg(F.sum("d").alias("deliveries")), run)
-        current.put(changed, run)
 
     _run(current_rows, "update", f"{root}/checkpoint", sink)
     return counts.read().where(F.col("deliveries") != 0)
@@ -165,8 +159,7 @@ def ticket_delivery_links(spark: SparkSession, tickets: DataFrame, deliveries: D
     not reported yet, has NULLs until the delivery arrives.
     """
     wh = Warehouse(spark, f"{root}/tables")
-    named, known = _View(wh, "named_delivery", "ticket_id"), _View(wh, "known_delivery", "delivery_id")
-    links = _View(wh, "ticket_links", "ticket_id")
+    reports, links = _View(wh, "newest_reports", "side", "id"), _View(wh, "ticket_links", "ticket_id")
 
     def ranked(df: DataFrame, key: str, side: str) -> DataFrame:
         return df.select(F.lit(side).alias("side"), F.col(key).alias("id"),
@@ -180,16 +173,17 @@ def ticket_delivery_links(spark: SparkSession, tickets: DataFrame, deliveries: D
                          surrogate_key(*of_delivery[:2]).alias("customer_id"),
                          of_delivery[2].alias("carrier_name"), of_delivery[3].alias("route_code"))
 
-    def sink(changed: DataFrame, run: int) -> None:
-        new_tickets = changed.where("side = 'ticket'").select(F.col("id").alias("ticket_id"), "delivery_id")
-        new_deliveries = changed.where("side = 'delivery' and id is not null").select(
-            F.col("id").alias("delivery_id"), "customer_id", "carrier_name", "route_code")
-        named.put(new_tickets, run)
-        known.put(new_deliveries, run)
+    def sink(updated: DataFrame, run: int) -> None:
+        reports.put(updated, run)
+        changed = reports.rows.rows(run, run)
+        arrived = changed.where("side = 'delivery' and id is not null").select(F.col("id").alias("delivery_id"))
         # Tickets that named a changed delivery once may name another by now: look their current rows up.
-        affected = named.rows.rows(None, run).join(new_deliveries, "delivery_id", "left_semi").select("ticket_id")
-        current = named.read(run + 1, affected.unionByName(new_tickets.select("ticket_id")))
-        links.put(current.join(known.read(run + 1, current.where("delivery_id is not null")), "delivery_id", "left")
+        affected = reports.rows.rows(None, run).where("side = 'ticket'").join(arrived, "delivery_id", "left_semi")
+        keys = affected.select("side", "id").unionByName(changed.where("side = 'ticket'").select("side", "id"))
+        current = reports.read(run + 1, keys).select(F.col("id").alias("ticket_id"), "delivery_id")
+        named = current.where("delivery_id is not null").select(F.lit("delivery").alias("side"), F.col("delivery_id").alias("id"))
+        known = reports.read(run + 1, named).select(F.col("id").alias("delivery_id"), "customer_id", "carrier_name", "route_code")
+        links.put(current.join(known, "delivery_id", "left")
                   .select("ticket_id", "delivery_id", "customer_id", "carrier_name", "route_code"), run)
 
     _run(rows, "update", f"{root}/checkpoint", sink)
