@@ -25,6 +25,12 @@ ROW_KEY = "row_key"
 COMPACT_EVERY = 50
 
 
+def _deciding(df: DataFrame, *used: str) -> list[str]:
+    """The columns up to the last of ``used``: rows equal in them do not differ
+    in any that is used, so the stream's state can do without the rest."""
+    return df.columns[:1 + max(map(df.columns.index, used))]
+
+
 def latest_row_rank(columns: list[str], first: list[str]) -> Column:
     """A struct whose maximum is the row that sorts first by ``first`` and
     then all ``columns``, each descending with NULLs first (the staging
@@ -81,7 +87,8 @@ def delivery_status_counts(spark: SparkSession, deliveries: DataFrame, root: str
     """
     wh = Warehouse(spark, f"{root}/tables")
     current, counts = _View(wh, "current_status", "delivery_id"), _View(wh, "status_counts", "status")
-    best = deliveries.groupBy("delivery_id").agg(F.max(latest_row_rank(deliveries.columns, ["report_date"])).alias("best"))
+    rank = latest_row_rank(_deciding(deliveries, "status"), ["report_date"])
+    best = deliveries.groupBy("delivery_id").agg(F.max(rank).alias("best"))
     current_rows = best.select("delivery_id", norm_text(_ranked(deliveries, "best", "status")).alias("status"))
 
     def sink(updated: DataFrame, run: int) -> None:
@@ -161,14 +168,15 @@ def ticket_delivery_links(spark: SparkSession, tickets: DataFrame, deliveries: D
     wh = Warehouse(spark, f"{root}/tables")
     reports, links = _View(wh, "newest_reports", "side", "id"), _View(wh, "ticket_links", "ticket_id")
 
-    def ranked(df: DataFrame, key: str, side: str) -> DataFrame:
+    def ranked(df: DataFrame, key: str, side: str, *used: str) -> DataFrame:
         return df.select(F.lit(side).alias("side"), F.col(key).alias("id"),
-                         latest_row_rank(df.columns, ["report_date"]).alias(side))
+                         latest_row_rank(_deciding(df, *used), ["report_date"]).alias(side))
 
-    newest = (ranked(tickets, "ticket_id", "ticket")
-              .unionByName(ranked(deliveries, "delivery_id", "delivery"), allowMissingColumns=True)
+    told = ("customer_name", "customer_address", "carrier_name", "route_code")
+    newest = (ranked(tickets, "ticket_id", "ticket", "delivery_id")
+              .unionByName(ranked(deliveries, "delivery_id", "delivery", *told), allowMissingColumns=True)
               .groupBy("side", "id").agg(F.max("ticket").alias("ticket"), F.max("delivery").alias("delivery")))
-    of_delivery = [_ranked(deliveries, "delivery", c) for c in ("customer_name", "customer_address", "carrier_name", "route_code")]
+    of_delivery = [_ranked(deliveries, "delivery", c) for c in told]
     rows = newest.select("side", "id", _ranked(tickets, "ticket", "delivery_id").alias("delivery_id"),
                          surrogate_key(*of_delivery[:2]).alias("customer_id"),
                          of_delivery[2].alias("carrier_name"), of_delivery[3].alias("route_code"))
