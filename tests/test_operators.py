@@ -140,3 +140,16 @@ def test_quality_checks(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",), (None,), (None,)], "c string")
     rep = quality.run_checks({"t": df}, [C("t", "c", "unique")]).first()
     assert rep.violations == 1
+
+
+def test_newest_rows_move_only_columns_that_can_decide(spark):
+    """Ties end at the last column that is used; the long note behind it stays out of the plan."""
+    rows = [("a", 1, "x", "p", "n1"), ("a", 2, "x", "q", "n2"), ("a", 2, "y", None, "n3"), ("a", 2, "y", "r", "n4"),
+            ("b", None, "z", "s", "n5"), ("b", 9, "z", "t", "n6"), (None, 1, None, "u", "n7"), (None, 1, "w", "v", "n8")]
+    df = spark.createDataFrame(rows, "k string, d int, v string, w string, note string")
+    whole = latest_per_key(df, ["k"], ["d"]).select("k", "d", "w")
+    narrow = latest_per_key(df, ["k"], ["d"], columns=["d", "w"])
+    assert narrow.columns == ["k", "d", "w"]
+    assert sorted(map(repr, narrow.collect())) == sorted(map(repr, whole.collect()))
+    sorts = [line for line in narrow._jdf.queryExecution().executedPlan().toString().split("\n") if "Sort [" in line]
+    assert sorts and not any("note" in line for line in sorts)
