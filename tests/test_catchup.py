@@ -1,5 +1,6 @@
 """Applying several runs in one pass equals applying them one by one."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -60,3 +61,18 @@ def test_catch_up_equals_sequential_runs(spark, data_dir, size):
     names = publish_views(one_by_one, prefix="seq_")
     assert "seq_fact_delivery" in names and "seq_raw_daily_delivery_report" in names
     assert spark.sql("select count(*) from seq_fact_delivery").first()[0] == together.table("fact_delivery").count()
+
+
+def test_marks_go_to_the_rows_of_a_run(spark):
+    """A run can hold all rows, so they are not shuffled by run."""
+    rows = spark.createDataFrame([(1, dt.date(2025, 1, 2)), (2, dt.date(2025, 1, 2)), (2, dt.date(2025, 1, 3)), (2, None)],
+                                 "run int, cdc_datetime date")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = C.flag_kept(rows, None)
+        assert "SortMergeJoin" not in flagged._jdf.queryExecution().executedPlan().toString()
+        assert {(r.run, str(r.cdc_datetime), r["__keep"]) for r in flagged.collect()} == {
+            (1, "2025-01-02", True), (2, "2025-01-02", False), (2, "2025-01-03", True), (2, "None", False)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
