@@ -131,18 +131,23 @@ def late_delivery_risk(delivery: DataFrame, held_out_from: dt.date, model_dir: s
     A logistic regression over what is known at shipment. Its penalty drops
     factors that tell nothing. Without both outcomes to learn from, every
     delivery gets the share of late ones seen so far (none seen: a half). The
-    model is saved in ``model_dir``, a new folder.
+    model and the rows it works on are saved in ``model_dir``, a new folder.
     """
     shipped, due, arrived = (F.col(c) for c in ("shipment_date", "expected_delivery_date", "actual_delivery_date"))
     status = norm_text("status")
     finished = (status == "delivered") & shipped.isNotNull() & due.isNotNull() & arrived.isNotNull()
-    known = (latest_deliveries(delivery)
+    known = (latest_deliveries(delivery, columns=[
+        "status", "shipment_date", "expected_delivery_date", "actual_delivery_date",
+        *(c for c in RISK_FACTORS if c in delivery.columns)])
              .withColumn("lead_days", F.when(shipped.isNotNull() & due.isNotNull(),
                                              F.greatest(F.least(F.datediff(due, shipped), F.lit(30)), F.lit(-1))))
              .withColumn("weekday", F.dayofweek(shipped))
              .select("delivery_id", finished.alias("finished"), (status == "in transit").alias("open"),
                      (shipped < held_out_from).alias("early"), (arrived > due).cast("double").alias("late"),
                      *[F.coalesce(F.nullif(F.col(c).cast("string"), F.lit("")), F.lit("unknown")).alias(c) for c in RISK_FACTORS]))
+    # Training passes over its rows many times; they start from the stored ones.
+    known.write.parquet(f"{model_dir}/deliveries")
+    known = delivery.sparkSession.read.parquet(f"{model_dir}/deliveries")
     training = known.where("finished and early")
     asked = known.where("open or (finished and not early)")
     seen, share = training.agg(F.count_distinct("late"), F.avg("late")).first()
@@ -156,8 +161,8 @@ def late_delivery_risk(delivery: DataFrame, held_out_from: dt.date, model_dir: s
         LogisticRegression(labelCol="late", regParam=RISK_PENALTY, elasticNetParam=1.0, standardization=False),
     ]).fit(training)
     # A model fresh from training holds on to its session and cannot be sent to tasks; a saved one can.
-    model.save(model_dir)
-    model = PipelineModel.load(model_dir)
+    model.save(f"{model_dir}/model")
+    model = PipelineModel.load(f"{model_dir}/model")
     # Sums over partitions may differ in their last digits from one run to the next.
     chance = F.round(vector_to_array("probability")[1], 6)
     return model.transform(asked).select("delivery_id", chance.alias("late_probability"))
