@@ -35,7 +35,8 @@ def order_fulfilment(delivery: DataFrame) -> DataFrame:
     whole order had arrived, and whether all of it came on time."""
     delivered = F.coalesce(norm_text("status") == "delivered", F.lit(False))
     on_time = delivered & F.coalesce(F.col("actual_delivery_date") <= F.col("expected_delivery_date"), F.lit(False))
-    orders = latest_deliveries(delivery).where("order_number is not null").groupBy("order_number").agg(
+    orders = latest_deliveries(delivery, columns=[
+        "order_number", "status", "shipment_date", "actual_delivery_date", "expected_delivery_date"]).where("order_number is not null").groupBy("order_number").agg(
         F.count(F.lit(1)).alias("deliveries"), F.count_if(delivered).alias("delivered"),
         F.min("shipment_date").alias("first_shipment"), F.max("actual_delivery_date").alias("last_arrival"),
         F.every(on_time).alias("on_time_in_full"))
