@@ -53,7 +53,8 @@ def delivery_flow_calendar(delivery: DataFrame) -> DataFrame:
     """
     shipped, due, arrived = (F.col(c) for c in ("shipment_date", "expected_delivery_date", "actual_delivery_date"))
     ended = F.when(shipped.isNotNull() & arrived.isNotNull(), F.greatest(shipped, arrived))
-    events = latest_deliveries(delivery).select(F.explode(F.array(*[
+    events = latest_deliveries(delivery, columns=[
+        "shipment_date", "actual_delivery_date", "expected_delivery_date"]).select(F.explode(F.array(*[
         F.struct(day.alias("day"), F.lit(kind).alias("kind"))
         for day, kind in ((shipped, "shipped"), (due, "due"), (arrived, "arrived"), (ended, "ended"))])).alias("e"))
     daily = events.select("e.*").where("day is not null").groupBy("day").agg(
@@ -115,7 +116,8 @@ def product_demand_forecast(delivery: DataFrame, first_week: dt.date, training_w
     shipped, units = F.col("shipment_date"), F.coalesce("quantity", F.lit(0))
     within = lambda a, b: F.sum(F.when((shipped >= a) & (shipped < b), units).otherwise(0))
     weeks = [start + dt.timedelta(weeks=i) for i in range(forecast_weeks)]
-    sold = (latest_deliveries(delivery).where("product_name is not null").groupBy("product_name").agg(
+    sold = (latest_deliveries(delivery, columns=[
+        "product_name", "shipment_date", "quantity"]).where("product_name is not null").groupBy("product_name").agg(
         F.count_if(shipped < start).alias("earlier"),
         within(F.lit(first_week), F.lit(start)).alias("all"), within(F.lit(recent), F.lit(start)).alias("recent"),
         F.array(*[F.struct(F.lit(w).alias("week_start"), within(F.lit(w), F.lit(w + dt.timedelta(weeks=1))).alias("units"))
