@@ -19,6 +19,12 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert all("customer_name" not in s and "maintenance_notes" not in s for s in schemas)
 
 
+def test_routes_leave_columns_behind_the_note_unread(spark, data_dir):
+    plan = jobs.stg_route(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().sparkPlan()
+    read = set(plan.collectLeaves().apply(0).requiredSchema().fieldNames())
+    assert "driver_notes" in read and not read & {"customer_feedback", "source_file"}
+
+
 def test_filters_reach_the_scan(spark, data_dir):
     d = os.path.join(data_dir, "sf0.001")
     plan = _plan(jobs.ticket_backlog_daily(spark, d))
