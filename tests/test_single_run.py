@@ -30,3 +30,19 @@ def test_a_load_deals_no_large_table_out_by_run(spark, tmp_path, monkeypatch):
     empty = {f: spark.createDataFrame([], feed_schema(f, with_source_file=True)) for f in FEEDS}
     assert daily_load(Warehouse(spark, str(tmp_path)), empty, Lexicon()) == 1
     assert not {*FEEDS, "fact_delivery", "dim_customer"} & set(dealt)
+
+
+def test_vehicles_are_counted_before_their_table_is_written(spark, tmp_path, monkeypatch):
+    """Writing to a table takes back what is kept of plans that read it, so a count after it would stage the rows again."""
+    kept, put = [], RunTable.put
+    before = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+
+    def noted(self, rows, *args, **options):
+        if self.path.endswith("dim_vehicle"):
+            kept.append(set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) - before)
+        put(self, rows, *args, **options)
+
+    monkeypatch.setattr(RunTable, "put", noted)
+    empty = {f: spark.createDataFrame([], feed_schema(f, with_source_file=True)) for f in FEEDS}
+    daily_load(Warehouse(spark, str(tmp_path)), empty, Lexicon(), parallel=False)
+    assert len(kept) == 1 and kept[0]
